@@ -35,3 +35,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df, job: str):
+    """Write ``df`` as Parquet into a fresh run folder and read it back.
+
+    Used before multi-pass work (model fits, several reports) to cut lineage:
+    later passes read the written table instead of recomputing the input, and
+    a lost executor costs a re-read, not a recomputation.
+    """
+    path = f"{run_dir(spark, job)}/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
