@@ -20,18 +20,34 @@ from pyspark.sql import types as T
 _TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 
+def _root_path(spark: SparkSession, folder: str) -> str:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(path).toUri().getPath().rstrip("/")
+
+
+def _path_below(file_uri, root: str):
+    """The decoded path of a file URI below ``root`` (keeps the leading ``/``)."""
+    decoded = F.url_decode(F.regexp_replace(file_uri, r"\+", "%2B"))
+    return F.regexp_extract(decoded, r"\Q" + root + r"\E(/.*)$", 1)
+
+
 def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows ``(source_file, line_no, line)`` for every line of every file in ``folder``.
+    """Rows ``(source_file, line_no, line)`` for every line of every file under ``folder``.
 
-    ``source_file`` is the file name (without folder); ``line_no`` is 1-based.
+    ``source_file`` is the file's path below ``folder``, starting with ``/``
+    (a server's ``/var/log/x`` copied under the folder keeps that name);
+    ``line_no`` is 1-based.
     """
+    root = _root_path(spark, folder)
     raw = (
         spark.read.schema(_TEXT_SCHEMA)
         .option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .text(folder)
         .select(
-            F.col("_metadata.file_name").alias("source_file"),
+            _path_below(F.col("_metadata.file_path"), root).alias("source_file"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("seq"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
