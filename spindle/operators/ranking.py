@@ -7,6 +7,8 @@ reach the final merge, so there is no full sort of the input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,3 +25,36 @@ def with_rank(df: DataFrame, k: int, *order: Column, rank_col: str = "rank") ->
     """
     cut = top_k(df, k, *order)
     return cut.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank_col), *df.columns)
+
+
+def smallest_distinct(
+    df: DataFrame, order: Sequence[str], k: int, group: Sequence[str] = ()
+) -> DataFrame:
+    """The ``k`` smallest distinct ``order`` tuples (per ``group``), exactly.
+
+    Each task folds its Arrow batches into a running set of its own ``k``
+    smallest distinct tuples per group, so at most ``k`` rows per group and
+    task are shuffled, however many copies or rows the input holds.  The global
+    answer is among the union of the per-task answers.  Order columns must be
+    non-null; text compares in code-point order, as in Spark.
+    """
+    group, order = list(group), list(order)
+    cols = [*group, *order]
+    narrow = df.select(*cols)
+
+    def local(batches):
+        import pandas as pd
+
+        best = None
+        for batch in batches:
+            cur = batch if best is None else pd.concat([best, batch], ignore_index=True)
+            cur = cur.drop_duplicates().sort_values(cols, kind="mergesort")
+            best = cur.groupby(group, sort=False).head(k) if group else cur.head(k)
+        if best is not None:
+            yield best
+
+    candidates = narrow.mapInPandas(local, narrow.schema).distinct()
+    if not group:
+        return top_k(candidates, k, *[F.col(c).asc() for c in order])
+    w = Window.partitionBy(*group).orderBy(*order)
+    return candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")

@@ -20,6 +20,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import PolynomialExpansion
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,31 +138,34 @@ def _partition_moments(batches):
 def moments(points: DataFrame, features: str = "features", label: str = "label") -> Moments:
     """Sum the moments in one pass.
 
-    Tasks emit one partial row each; the element-wise reduction of those rows
-    is a Spark aggregate keyed by position, so only the final ``O(d^2)`` sums
-    reach the driver.
+    Tasks emit one partial row each; ``Summarizer.sum`` adds those vectors in
+    a Spark aggregate, so only the final ``O(d^2)`` sums reach the driver.
     """
     partial = points.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y")).mapInArrow(
         _partition_moments, _MOMENT_SCHEMA
     )
     packed = partial.select(
-        F.concat(
-            F.array("n"), F.col("sx"), F.array("sy"), F.col("xtx"), F.col("xty"), F.array("yty")
+        array_to_vector(
+            F.concat(F.array("n"), F.col("sx"), F.array("sy"), F.col("xtx"), F.col("xty"), F.array("yty"))
         ).alias("v")
     )
-    sums = packed.select(F.posexplode("v").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v"))
-    values = sorted(sums.collect(), key=lambda r: r["i"])
-    v = np.array([r["v"] for r in values], dtype=np.float64)
-    if v.size == 0:
+    total = packed.agg(Summarizer.sum(F.col("v")).alias("v"), F.count(F.lit(1)).alias("parts")).first()
+    if not total["parts"]:
         raise ValueError("no points")
+    v = total["v"].toArray()
     # len(v) = 1 + d + 1 + d*d + d + 1
     d = int(round((-2 + np.sqrt(4 + 4 * (v.size - 3))) / 2))
     o = 0
-    n = int(round(v[o])); o += 1
-    sx = v[o:o + d]; o += d
-    sy = float(v[o]); o += 1
-    xtx = v[o:o + d * d].reshape(d, d); o += d * d
-    xty = v[o:o + d]; o += d
+    n = int(round(v[o]))
+    o += 1
+    sx = v[o:o + d]
+    o += d
+    sy = float(v[o])
+    o += 1
+    xtx = v[o:o + d * d].reshape(d, d)
+    o += d * d
+    xty = v[o:o + d]
+    o += d
     yty = float(v[o])
     return Moments(n, sx, sy, xtx, xty, yty)
 

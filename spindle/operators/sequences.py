@@ -90,3 +90,50 @@ def most_frequent_kgram(df: DataFrame, text: str, k: int = 2) -> DataFrame:
     grams = weights.select(F.explode(char_kgrams(F.col(text), k)).alias("gram"), "_n")
     counts = grams.groupBy("gram").agg(F.sum("_n").cast("bigint").alias("occurrences"))
     return top_k(counts, 1, F.col("occurrences").desc(), F.col("gram").asc())
+
+
+def sessionize(
+    df: DataFrame,
+    key: str,
+    time_col: str,
+    tiebreak: str,
+    gap_seconds: int,
+    chunk: Column,
+) -> DataFrame:
+    """Number each key's visits: a new session starts at a key's first row or after
+    more than ``gap_seconds`` without a row.  Adds ``session`` (1-based).
+
+    Like :func:`collapse_runs`, each key's sequence is cut into ordered chunks
+    (``chunk`` must not decrease with time) and chunks are stitched by a small
+    per-chunk summary: its size, first and last time, and the sessions that
+    start inside it.
+    """
+    t = F.unix_micros(F.col(time_col))
+    gap = gap_seconds * 1_000_000
+    base = df.withColumns({"_chunk": chunk, "_t": t})
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy("_t", tiebreak)
+    local = base.withColumns(
+        {"_local": F.row_number().over(in_chunk), "_prev_t": F.lag("_t").over(in_chunk)}
+    ).withColumn("_inner_start", (F.col("_prev_t").isNotNull() & (F.col("_t") - F.col("_prev_t") > gap)).cast("int"))
+    summary = local.groupBy(key, "_chunk").agg(
+        F.min("_t").alias("_first_t"),
+        F.max("_t").alias("_last_t"),
+        F.sum("_inner_start").alias("_inner_starts"),
+    )
+    chunks = Window.partitionBy(key).orderBy("_chunk")
+    before = chunks.rowsBetween(Window.unboundedPreceding, -1)
+    prev_last = F.lag("_last_t").over(chunks)
+    summary = summary.withColumn(
+        "_first_starts", (prev_last.isNull() | (F.col("_first_t") - prev_last > gap)).cast("int")
+    ).withColumn("_chunk_starts", F.col("_first_starts") + F.col("_inner_starts"))
+    summary = summary.select(
+        key,
+        "_chunk",
+        "_first_starts",
+        F.coalesce(F.sum("_chunk_starts").over(before), F.lit(0)).alias("_offset"),
+    )
+    joined = local.join(summary, [key, "_chunk"])
+    start = F.when(F.col("_local") == 1, F.col("_first_starts")).otherwise(F.col("_inner_start"))
+    running = F.sum(start).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
+    out = joined.withColumn("session", (F.col("_offset") + running).cast("bigint"))
+    return out.drop("_chunk", "_t", "_local", "_prev_t", "_inner_start", "_first_starts", "_offset")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindle.functions import logs as L
-from spindle.operators.ranking import top_k
+from spindle.operators.ranking import smallest_distinct, top_k
 
 PARSED_COLUMNS = ["line_id", "host", "time_text", "path", "status", "bytes"]
 INGEST_COLUMNS = [
@@ -81,8 +81,9 @@ def preview(lines: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` distinct lines in file order, parsed, with a 1-based rank."""
     cols = ["line_id", "source_file", "line_no", "host", "time_text", "path", "status", "bytes"]
     order = [F.col("source_file").asc(), F.col("line_no").asc(), F.col("line_id").asc()]
-    parsed = distinct_lines(lines, cols)
-    cut = top_k(parsed, n, *order)
+    first = smallest_distinct(lines, ["source_file", "line_no", "line_id"], n)
+    chosen = lines.join(F.broadcast(first.select("line_id")), "line_id", "left_semi")
+    cut = top_k(distinct_lines(chosen, cols), n, *order)
     return cut.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *cols)
 
 
@@ -167,8 +168,8 @@ def distinct_not_found_paths(lines: DataFrame, status: int = 404, limit: int = 4
     Distinct paths of distinct lines equal distinct paths of all rows, so the
     line de-duplication is skipped.
     """
-    paths = with_log_fields(lines).where(F.col("status") == status).select("path").distinct()
-    return top_k(paths, limit, F.col("path").asc())
+    paths = with_log_fields(lines).where(F.col("status") == status).select("path")
+    return smallest_distinct(paths, ["path"], limit)
 
 
 def top_not_found_paths(lines: DataFrame, status: int = 404, limit: int = 20) -> DataFrame:
@@ -198,17 +199,16 @@ def parse_failure_counts(lines: DataFrame) -> DataFrame:
 def parse_failure_samples(lines: DataFrame, per_field: int = 3) -> DataFrame:
     """The first ``per_field`` failing lines of each field, in file order.
 
-    The per-field window is limited (``rank <= per_field``), which Spark plans
-    as a partial group limit before the shuffle: each task ships at most
-    ``per_field`` rows per field however many lines fail.
+    Only the order keys of failing lines are ranked; each task keeps its own
+    first ``per_field`` keys per field, so at most five times ``per_field``
+    line ids are chosen and fetched back with a bounded broadcast semi-join.
     """
     fields = list(L.FIELD_PATTERNS)
-    flagged = _failure_flags(lines).dropDuplicates(["line_id"])
+    flagged = _failure_flags(lines.select("line_id", "source_file", "line_no", "line"))
     failed = flagged.select(
         "line_id",
         "source_file",
         "line_no",
-        "line",
         F.explode(
             F.filter(
                 F.array(*[F.when(F.col(f"fail_{f}"), F.lit(f)) for f in fields]),
@@ -216,9 +216,17 @@ def parse_failure_samples(lines: DataFrame, per_field: int = 3) -> DataFrame:
             )
         ).alias("field"),
     )
-    w = Window.partitionBy("field").orderBy("source_file", "line_no", "line_id")
-    ranked = failed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= per_field)
-    return ranked.select("field", F.col("rank").cast("int").alias("rank"), "line_id", "line")
+    keys = smallest_distinct(failed, ["source_file", "line_no", "line_id"], per_field, group=["field"])
+    keys = keys.withColumn(
+        "rank",
+        F.row_number().over(Window.partitionBy("field").orderBy("source_file", "line_no", "line_id")).cast("int"),
+    )
+    chosen = (
+        lines.join(F.broadcast(keys.select("line_id").distinct()), "line_id", "left_semi")
+        .select("line_id", "line")
+        .dropDuplicates(["line_id"])
+    )
+    return keys.join(chosen, "line_id").select("field", "rank", "line_id", "line")
 
 
 def hourly_traffic(rows: DataFrame, ok_status: int = 200, not_found_status: int = 404) -> DataFrame:
@@ -274,15 +282,22 @@ def late_line_counts(lines: DataFrame) -> DataFrame:
 def source_file_line_audit(lines: DataFrame) -> DataFrame:
     """Per source file: distinct line numbers, highest line number, gaps and replays.
 
-    Each distinct-count is pre-aggregated on ``(source_file, value)`` by Spark,
-    so even a file holding a large share of all rows is spread over tasks.
+    Three aggregates, each with a map-side partial step: copies collapse per
+    ``(file, line_no, line_id)``, then per ``(file, line_no)``, then per file,
+    so a file holding a large share of all rows is spread over tasks until its
+    rows have collapsed.  A line id names one row, so distinct line ids per
+    file are the distinct ``(line_no, line_id)`` pairs.
     """
-    stats = lines.groupBy("source_file").agg(
-        F.count_distinct("line_no").alias("lines"),
+    copies = lines.groupBy("source_file", "line_no", "line_id").agg(F.count(F.lit(1)).alias("copies"))
+    numbers = copies.groupBy("source_file", "line_no").agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("ids")
+    )
+    stats = numbers.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
         F.max("line_no").alias("max_line_no"),
-        F.count_distinct(F.when(F.col("line_no") >= 1, F.col("line_no"))).alias("numbered"),
-        F.count(F.lit(1)).alias("delivered_rows"),
-        F.count_distinct("line_id").alias("distinct_ids"),
+        F.count_if(F.col("line_no") >= 1).alias("numbered"),
+        F.sum("rows").cast("bigint").alias("delivered_rows"),
+        F.sum("ids").cast("bigint").alias("distinct_ids"),
     )
     return stats.select(
         "source_file",

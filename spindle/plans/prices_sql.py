@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the price-record queries return.
+"""DuckDB SQL stating what the price-record queries return.
 
 Used by the test suite to check the Spark jobs.  Window split order uses the
 first 32 bits of md5('42:<market>:<target_week>') over 2^32, as the Spark code.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the point queries return.
+"""DuckDB SQL stating what the point queries return.
 
 Used by the test suite to check the Spark jobs.  The split's uniform number
 is the first 32 bits of md5('42:<row_id>') over 2^32, as in the Spark code.

@@ -231,3 +231,28 @@ def web_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     W.parse_access_log(read_access_lines(spark, data_dir)).write.parquet(table)
     parsed = spark.read.parquet(table)
     return build_log_report(parsed)
+
+
+SESSION_GAP_SECONDS = 1800
+
+
+def host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per host: a session ends after 30 minutes without a request.
+
+    One row per (host, session) with its first and last event time, duration,
+    requests and bytes.  Lines without an event time are left out.
+    """
+    rows = W.distinct_lines(read_access_lines(spark, data_dir), ["host", "event_time", "bytes"]).where(
+        F.col("event_time").isNotNull()
+    )
+    chunk = F.floor(F.unix_seconds("event_time") / SEQUENCE_CHUNK_SECONDS)
+    numbered = S.sessionize(rows, "host", "event_time", "line_id", SESSION_GAP_SECONDS, chunk)
+    sessions = numbered.groupBy("host", "session").agg(
+        F.min("event_time").alias("start_time"),
+        F.max("event_time").alias("end_time"),
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("bytes").cast("bigint").alias("bytes"),
+    )
+    return sessions.withColumn(
+        "duration_seconds", (F.unix_seconds("end_time") - F.unix_seconds("start_time")).cast("bigint")
+    )

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the log queries return.
+"""DuckDB SQL stating what the log queries return.
 
 Used by the test suite to check the Spark jobs.  DuckDB's regular expressions
 (RE2) differ from Java's, so the field patterns are spelled out: ASCII
@@ -204,3 +204,18 @@ items AS (
 WEB_LOG_REPORT_SQL = f"""{_REPORT_ITEMS}
 SELECT report, CAST(rank AS INTEGER) AS rank, CAST(item AS VARCHAR) AS item, CAST(value AS DOUBLE) AS value
 FROM items"""
+
+HOST_SESSIONS_SQL = f"""{PARSED_LINES_CTE},
+ordered AS (
+  SELECT host, line_id, event_time, bytes,
+         lag(event_time) OVER (PARTITION BY host ORDER BY event_time, line_id) AS prev_time
+  FROM parsed WHERE event_time IS NOT NULL),
+numbered AS (
+  SELECT *, sum(CASE WHEN prev_time IS NULL OR epoch_us(event_time) - epoch_us(prev_time) > 1800000000
+                     THEN 1 ELSE 0 END) OVER (PARTITION BY host ORDER BY event_time, line_id
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM ordered)
+SELECT host, CAST(session AS BIGINT) AS session, min(event_time) AS start_time, max(event_time) AS end_time,
+       count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS bytes,
+       CAST(epoch(max(event_time)) - epoch(min(event_time)) AS BIGINT) AS duration_seconds
+FROM numbered GROUP BY host, session"""

@@ -18,7 +18,7 @@ QUERIES = sorted(n[:-4].lower() for n in dir(prices_sql) if n.endswith("_SQL"))
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     assert_same(getattr(prices, name)(spark, data_dir), data_dir, getattr(prices_sql, name.upper() + "_SQL"))
 

@@ -20,7 +20,7 @@ ALIASES = {"weighted_split": "weighted_split_points"}
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     fn = getattr(regression, ALIASES.get(name, name))
     assert_same(fn(spark, data_dir), data_dir, getattr(regression_sql, name.upper() + "_SQL"))
@@ -79,7 +79,7 @@ def test_rmse_example(spark):
     assert df.agg(R.rmse(df)).first()[0] == 5.0
 
 
-def _contract_ridge(x, y, lam):
+def _standardized_ridge(x, y, lam):
     xm, ym = x.mean(0), y.mean()
     xc, yc = x - xm, y - ym
     cov = xc.T @ xc / len(y)
@@ -93,7 +93,7 @@ def test_ridge_matches_standardized_formula(spark, sf001):
     shifted = regression.shift_labels(spark, sf001).collect()
     x = np.array([r["features"] for r in shifted])
     y = np.array([r["label"] for r in shifted])
-    w, b = _contract_ridge(x, y, 0.1)
+    w, b = _standardized_ridge(x, y, 0.1)
     terms = {r["term"]: r["value"] for r in regression.fit_ridge(spark, sf001).collect()}
     assert np.allclose([terms[f"x{i + 1}"] for i in range(len(w))], w, rtol=1e-6, atol=1e-8)
     assert math.isclose(terms["intercept"], b, rel_tol=1e-7)

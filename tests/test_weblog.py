@@ -1,4 +1,4 @@
-"""Log queries against their reference SQL, and unit cases of the parser."""
+"""Log queries against their SQL statement, and unit cases of the parser."""
 
 import datetime
 import os
@@ -17,7 +17,7 @@ QUERIES = sorted(n[:-4].lower() for n in dir(weblog_sql) if n.endswith("_SQL"))
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     sql = getattr(weblog_sql, name.upper() + "_SQL")
     assert_same(getattr(weblog, name)(spark, data_dir), data_dir, sql)
@@ -134,3 +134,16 @@ def test_report_plan_has_partial_aggregation(spark, sf001):
     plan = weblog.status_histogram(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_sessions_do_not_depend_on_chunks(spark):
+    base = datetime.datetime(2026, 3, 2)
+    minutes = {"a": [0, 10, 50, 55, 200, 201, 260], "b": [5], "c": [0, 31, 62, 63]}
+    rows = [(k, i + 1, base + datetime.timedelta(minutes=m)) for k, ms in minutes.items() for i, m in enumerate(ms)]
+    df = spark.createDataFrame(rows, "host string, line_id long, event_time timestamp")
+    expected = {"a": [1, 1, 2, 2, 3, 3, 4], "b": [1], "c": [1, 2, 3, 3]}
+    for width in [60, 1800, 3600, 10 ** 6]:
+        chunk = F.floor(F.unix_seconds("event_time") / width)
+        out = S.sessionize(df, "host", "event_time", "line_id", 1800, chunk).orderBy("host", "line_id").collect()
+        got = {k: [r["session"] for r in out if r["host"] == k] for k in minutes}
+        assert got == expected, width
