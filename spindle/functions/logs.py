@@ -57,12 +57,13 @@ def path(line: Column) -> Column:
 
 def status(line: Column) -> Column:
     """HTTP status as int; 0 when unmatched, not an integer or out of range."""
-    return _integer(_group(line, STATUS_PATTERN), "int")
+    # An unmatched pattern extracts '', which is not an integer either.
+    return _integer(F.regexp_extract(line, STATUS_PATTERN, 1), "int")
 
 
 def content_bytes(line: Column) -> Column:
     """Response size as bigint; 0 when unmatched or out of range."""
-    return _integer(_group(line, BYTES_PATTERN), "bigint")
+    return _integer(F.regexp_extract(line, BYTES_PATTERN, 1), "bigint")
 
 
 def fails(line: Column, field: str) -> Column:

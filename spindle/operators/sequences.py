@@ -43,26 +43,29 @@ def collapse_runs(
     ``chunk`` must not decrease along ``order`` within a key.  Output keeps
     ``key``, ``position`` (1-based place in the full sequence), ``value`` and
     ``columns``.  Adjacent nulls form one run.
+
+    One shuffle by ``(key, chunk)`` feeds a window that numbers rows inside
+    each chunk and marks its last row; the last rows form the chunk summary
+    (size and last value, one row per chunk), whose running sums give each
+    chunk's offset and predecessor value.
     """
     base = df.withColumn("_chunk", chunk)
     in_chunk = Window.partitionBy(key, "_chunk").orderBy(*order)
+    whole_chunk = Window.partitionBy(key, "_chunk")
     local = base.withColumns(
         {
             "_local": F.row_number().over(in_chunk),
             "_prev_local": F.lag(value).over(in_chunk),
+            "_n": F.count(F.lit(1)).over(whole_chunk),
         }
     )
-    summary = base.groupBy(key, "_chunk").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max_by(F.col(value), F.struct(*order)).alias("_last"),
-    )
     chunks = Window.partitionBy(key).orderBy("_chunk")
     before = chunks.rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(
+    summary = local.where(F.col("_local") == F.col("_n")).select(
         key,
         "_chunk",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.lag("_last").over(chunks).alias("_prev_chunk"),
+        F.lag(value).over(chunks).alias("_prev_chunk"),
     )
     joined = local.join(summary, [key, "_chunk"])
     position = F.col("_offset") + F.col("_local")
@@ -104,28 +107,34 @@ def sessionize(
     more than ``gap_seconds`` without a row.  Adds ``session`` (1-based).
 
     Like :func:`collapse_runs`, each key's sequence is cut into ordered chunks
-    (``chunk`` must not decrease with time) and chunks are stitched by a small
-    per-chunk summary: its size, first and last time, and the sessions that
-    start inside it.
+    (``chunk`` must not decrease with time); one windowed pass per chunk gives
+    the chunk summary (first and last time, sessions starting inside it), and
+    running sums over the summaries stitch the chunks together.
     """
-    t = F.unix_micros(F.col(time_col))
     gap = gap_seconds * 1_000_000
-    base = df.withColumns({"_chunk": chunk, "_t": t})
+    base = df.withColumns({"_chunk": chunk, "_t": F.unix_micros(F.col(time_col))})
     in_chunk = Window.partitionBy(key, "_chunk").orderBy("_t", tiebreak)
+    whole_chunk = Window.partitionBy(key, "_chunk")
     local = base.withColumns(
         {"_local": F.row_number().over(in_chunk), "_prev_t": F.lag("_t").over(in_chunk)}
-    ).withColumn("_inner_start", (F.col("_prev_t").isNotNull() & (F.col("_t") - F.col("_prev_t") > gap)).cast("int"))
-    summary = local.groupBy(key, "_chunk").agg(
-        F.min("_t").alias("_first_t"),
-        F.max("_t").alias("_last_t"),
-        F.sum("_inner_start").alias("_inner_starts"),
+    ).withColumn(
+        "_inner_start", (F.col("_prev_t").isNotNull() & (F.col("_t") - F.col("_prev_t") > gap)).cast("int")
+    ).withColumns(
+        {
+            "_first_t": F.min("_t").over(whole_chunk),
+            "_last_t": F.max("_t").over(whole_chunk),
+            "_inner_starts": F.sum("_inner_start").over(whole_chunk),
+        }
     )
     chunks = Window.partitionBy(key).orderBy("_chunk")
     before = chunks.rowsBetween(Window.unboundedPreceding, -1)
     prev_last = F.lag("_last_t").over(chunks)
-    summary = summary.withColumn(
-        "_first_starts", (prev_last.isNull() | (F.col("_first_t") - prev_last > gap)).cast("int")
-    ).withColumn("_chunk_starts", F.col("_first_starts") + F.col("_inner_starts"))
+    summary = (
+        local.where(F.col("_local") == 1)
+        .select(key, "_chunk", "_first_t", "_last_t", "_inner_starts")
+        .withColumn("_first_starts", (prev_last.isNull() | (F.col("_first_t") - prev_last > gap)).cast("int"))
+        .withColumn("_chunk_starts", F.col("_first_starts") + F.col("_inner_starts"))
+    )
     summary = summary.select(
         key,
         "_chunk",
@@ -136,4 +145,7 @@ def sessionize(
     start = F.when(F.col("_local") == 1, F.col("_first_starts")).otherwise(F.col("_inner_start"))
     running = F.sum(start).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
     out = joined.withColumn("session", (F.col("_offset") + running).cast("bigint"))
-    return out.drop("_chunk", "_t", "_local", "_prev_t", "_inner_start", "_first_starts", "_offset")
+    return out.drop(
+        "_chunk", "_t", "_local", "_prev_t", "_inner_start", "_first_t", "_last_t", "_inner_starts",
+        "_first_starts", "_offset",
+    )

@@ -50,6 +50,10 @@ def distinct_lines(
 ) -> DataFrame:
     """One row per ``line_id`` with the requested parsed or raw columns.
 
+    Copies of a line are identical rows, so every column derived from the
+    row is the same for all copies and a ``distinct`` over the projected
+    columns keeps exactly one row per line id.  It plans as a hash aggregate
+    on the keys (string columns included), partially applied in each task.
     ``where`` may only use columns that are functions of the line's own row;
     it is applied before de-duplication.
     """
@@ -57,7 +61,7 @@ def distinct_lines(
     if where is not None:
         df = df.where(where)
     cols = list(dict.fromkeys(["line_id", *columns]))
-    return df.select(*cols).dropDuplicates(["line_id"])
+    return df.select(*cols).distinct()
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
@@ -189,7 +193,7 @@ def parse_failure_counts(lines: DataFrame) -> DataFrame:
     """Lines failing each field's pattern; always one row per field."""
     flags = _failure_flags(lines.select("line_id", "source_file", "line_no", "line")).drop(
         "source_file", "line_no", "line"
-    ).dropDuplicates(["line_id"])
+    ).distinct()
     fields = list(L.FIELD_PATTERNS)
     totals = flags.agg(*[F.count_if(F.col(f"fail_{f}")).alias(f) for f in fields])
     stack = ", ".join(f"'{f}', `{f}`" for f in fields)
@@ -224,7 +228,7 @@ def parse_failure_samples(lines: DataFrame, per_field: int = 3) -> DataFrame:
     chosen = (
         lines.join(F.broadcast(keys.select("line_id").distinct()), "line_id", "left_semi")
         .select("line_id", "line")
-        .dropDuplicates(["line_id"])
+        .distinct()
     )
     return keys.join(chosen, "line_id").select("field", "rank", "line_id", "line")
 
