@@ -46,6 +46,7 @@ def current_prices(records: DataFrame) -> DataFrame:
 
 
 def price_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all records into a fresh current table (latest publication per market and week)."""
     out = run_dir(spark, "price_history_upsert")
     return upsert_price_table(
         spark, read_price_weeks(spark, data_dir), f"{out}/current", f"{out}/quarantine"
@@ -53,10 +54,12 @@ def price_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_week_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week text of every record read as a date (null when invalid)."""
     return PR.parse_week_dates(read_price_weeks(spark, data_dir))
 
 
 def price_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market: records, double loads, weeks and weeks revised after publication."""
     return PR.revision_audit(read_price_weeks(spark, data_dir))
 
 
@@ -66,10 +69,12 @@ def series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position of every series row in its market by week."""
     return series(spark, data_dir).select("market", "week_date", "position")
 
 
 def price_week_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market: first and last week, weeks present and missing, longest gap."""
     return PR.week_gaps(PR.series_rows(current_prices(read_price_weeks(spark, data_dir))))
 
 
@@ -77,14 +82,17 @@ SCALED_COLUMNS = [*TS.FEATURES, *TS.TARGETS]
 
 
 def scaled_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series rows with feature and target columns min-max scaled per market."""
     return TS.minmax_scale(series(spark, data_dir), SCALED_COLUMNS)
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled feature and target columns per series row."""
     return scaled_series(spark, data_dir).select("market", "week_date", *SCALED_COLUMNS)
 
 
 def minmax_inverse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled values returned to original units with each market's stored min and max."""
     rows = series(spark, data_dir)
     stats = TS.minmax_stats(rows, SCALED_COLUMNS)
     scaled = TS.minmax_scale(rows, SCALED_COLUMNS).select("market", "week_date", *SCALED_COLUMNS)
@@ -92,6 +100,7 @@ def minmax_inverse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_features_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled rows as a feature array and a target array."""
     arrays = TS.feature_target_arrays(scaled_series(spark, data_dir))
     return arrays.select("market", "week_date", "features", "targets")
 
@@ -101,10 +110,12 @@ def _arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training windows: each row's targets with the previous 30 rows' features."""
     return TS.sliding_windows(_arrays(spark, data_dir))
 
 
 def future_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model inputs for forecast steps 1 to 365 per market."""
     return TS.future_windows(_arrays(spark, data_dir))
 
 
@@ -116,6 +127,7 @@ def split_windows(windows: DataFrame) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly ceil(20%) of each market's windows as test, reproducibly shuffled."""
     windows = sliding_sequences(spark, data_dir).select("market", "target_week")
     return SP.holdout_split(windows, ["market"], ["target_week"], TEST_FRACTION, SPLIT_SEED).select(
         "market", "target_week", "split"
@@ -123,5 +135,6 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tail_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test as in holdout_split; the rest fit and validation (last 20% in shuffled order)."""
     windows = sliding_sequences(spark, data_dir).select("market", "target_week")
     return split_windows(windows).select("market", "target_week", "split")

@@ -42,30 +42,37 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_labeled_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid points (row_id, label, features); invalid lines give no row."""
     return _points(spark, data_dir)
 
 
 def point_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line counts per validation outcome, with the expected feature count d."""
     return P.line_audit(_classified(spark, data_dir))
 
 
 def first_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid point with the smallest row id and its feature count."""
     return P.first_point(_points(spark, data_dir))
 
 
 def label_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest and largest label, before and after the shift to zero."""
     return P.label_range(_points(spark, data_dir))
 
 
 def shift_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points with the table-wide minimum label subtracted."""
     return _shifted(spark, data_dir)
 
 
 def weighted_split_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shifted point with its split: train, validation or test (0.8 / 0.1 / 0.1, seed 42)."""
     return _split(spark, data_dir).select("row_id", "split", "label", "features")
 
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per split, their total and the number of valid points."""
     split = _split(spark, data_dir)
     return split.agg(
         F.count_if(F.col("split") == "train").alias("train_rows"),
@@ -76,30 +83,37 @@ def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def penultimate_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second-to-last feature of every point (null with fewer than two)."""
     return P.penultimate_feature(_points(spark, data_dir))
 
 
 def quadratic_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shifted points with features replaced by all d*d ordered products."""
     return P.quadratic_features(_shifted(spark, data_dir))
 
 
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point predicted by the training split's mean label."""
     return R.mean_baseline(_split(spark, data_dir))
 
 
 def baseline_rmse_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE of the training-mean prediction on each split."""
     return R.rmse_by_split(R.mean_baseline(_split(spark, data_dir)))
 
 
 def linear_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature sum (all weights 1) as prediction, with the shifted label."""
     return R.linear_score(_shifted(spark, data_dir))
 
 
 def gradient_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares gradient at zero weights, summed over all points, per feature."""
     return R.gradient_sum(_shifted(spark, data_dir))
 
 
 def fit_gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights and training RMSE after each of 150 descent iterations."""
     result = R.gradient_descent(R.moments(_shifted(spark, data_dir)), GD_ALPHA, GD_ITERATIONS)
     return R.descent_history(spark, result)
 
@@ -110,6 +124,7 @@ def _validation_rmse(points: DataFrame, weights) -> DataFrame:
 
 
 def gd_validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and validation RMSE of descent weights fitted on the train split."""
     split = materialize(spark, _split(spark, data_dir), "gd_validation_rmse")
     result = R.gradient_descent(R.moments(split.where("split = 'train'")), GD_ALPHA, GD_ITERATIONS)
     train_rmse = result.history[-1][1]
@@ -118,11 +133,13 @@ def gd_validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge (lambda 0.1) intercept, weights and training RMSE over all points."""
     model = R.fit_ridge(_shifted(spark, data_dir), RIDGE_REG)
     return R.ridge_terms(spark, model)
 
 
 def ridge_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge fitted on train: predictions for the ten validation points with smallest row id."""
     split = materialize(spark, _split(spark, data_dir), "ridge_predict")
     model = R.fit_ridge(split.where("split = 'train'"), RIDGE_REG)
     val = split.where("split = 'validation'").orderBy("row_id").limit(10)
@@ -130,6 +147,7 @@ def ridge_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-fold mean RMSE of each ridge regParam; the best is refitted and saved."""
     split = materialize(spark, _split(spark, data_dir), "cross_validate_ridge")
     result = R.cross_validate_ridge(split.where("split = 'train'"), CV_REG_PARAMS)
     result.model.write().overwrite().save(f"{run_dir(spark, 'cross_validate_ridge')}/best_model")
@@ -137,12 +155,14 @@ def cross_validate_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_minibatch_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of least squares on quadratic features after 500 SGD iterations."""
     quad = P.quadratic_features(_shifted(spark, data_dir))
     w = R.minibatch_sgd(quad, SGD_STEP, SGD_ITERATIONS, SGD_REG)
     return spark.createDataFrame([(k + 1, float(v)) for k, v in enumerate(w)], "k int, weight double")
 
 
 def polynomial_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test RMSE of degree-two expansion plus elastic net fitted on train."""
     split = materialize(spark, _split(spark, data_dir), "polynomial_elastic_net")
     return R.polynomial_elastic_net(split.where("split = 'train'"), split.where("split = 'test'"))
 

@@ -17,31 +17,38 @@ SEQUENCE_CHUNK_SECONDS = 3600
 
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, time text, path, status and bytes of every distinct line; sentinels where a field does not match."""
     return W.parse_access_log(read_access_lines(spark, data_dir))
 
 
 def log_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct lines and delivered rows (replays included), malformed lines counted."""
     return W.line_counts(read_access_lines(spark, data_dir))
 
 
 def log_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five distinct lines in file order, parsed, ranked 1 to 5."""
     return W.preview(read_access_lines(spark, data_dir))
 
 
 def content_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum, maximum and mean response size over distinct lines (unreadable sizes count as 0)."""
     lines = W.distinct_lines(read_access_lines(spark, data_dir), ["bytes"])
     return W.content_size_stats(lines)
 
 
 def status_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per status, the 100 most frequent (ties by status)."""
     return W.status_histogram(W.distinct_lines(read_access_lines(spark, data_dir), ["status"]))
 
 
 def frequent_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten hosts by host text among hosts with more than ten lines."""
     return W.frequent_hosts(W.distinct_lines(read_access_lines(spark, data_dir), ["host"]))
 
 
 def top_error_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten paths with the most lines whose status is not 200."""
     lines = W.distinct_lines(
         read_access_lines(spark, data_dir), ["path", "status"], where=F.col("status") != 200
     )
@@ -49,66 +56,81 @@ def top_error_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unique_host_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct hosts."""
     return W.unique_host_count(read_access_lines(spark, data_dir))
 
 
 def approx_unique_host_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct hosts (about 1% relative error)."""
     return W.approx_unique_host_count(read_access_lines(spark, data_dir))
 
 
 def approx_content_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of response size."""
     lines = W.distinct_lines(read_access_lines(spark, data_dir), ["bytes"])
     return W.approx_content_size_quantiles(lines)
 
 
 def not_found_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct lines answered 404."""
     return W.not_found_count(read_access_lines(spark, data_dir))
 
 
 def distinct_not_found_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first forty distinct 404 paths by path text."""
     return W.distinct_not_found_paths(read_access_lines(spark, data_dir))
 
 
 def top_not_found_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty paths with the most 404 lines."""
     return W.top_not_found_paths(read_access_lines(spark, data_dir))
 
 
 def parse_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log field, the number of lines its pattern does not match."""
     return W.parse_failure_counts(read_access_lines(spark, data_dir))
 
 
 def parse_failure_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log field, the first three lines in file order that its pattern does not match."""
     return W.parse_failure_samples(read_access_lines(spark, data_dir))
 
 
 def non_ok_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed lines whose status is not 200 (unparsed statuses included)."""
     return W.non_ok_requests(read_access_lines(spark, data_dir))
 
 
 def not_found_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed lines whose status is 404."""
     return W.requests_with_status(read_access_lines(spark, data_dir), 404)
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, bytes, errors and 404s per UTC event hour (null hour: no event time)."""
     rows = W.distinct_lines(read_access_lines(spark, data_dir), ["event_time", "bytes", "status"])
     return W.hourly_traffic(rows)
 
 
 def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per event date and status."""
     rows = W.distinct_lines(read_access_lines(spark, data_dir), ["event_date", "status"])
     return W.daily_status_counts(rows)
 
 
 def host_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, errors, 404s and error share of every host with more than ten lines."""
     rows = W.distinct_lines(read_access_lines(spark, data_dir), ["host", "status"])
     return W.host_error_rates(rows)
 
 
 def late_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event date: lines, lines over an hour and over a day late, and the largest delay."""
     return W.late_line_counts(read_access_lines(spark, data_dir))
 
 
 def source_file_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per server file: line numbers received, highest, missing, and replayed rows."""
     return W.source_file_line_audit(read_access_lines(spark, data_dir))
 
 
@@ -118,11 +140,13 @@ def _host_sequences(lines: DataFrame) -> DataFrame:
 
 
 def penultimate_path_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's second-to-last request (by event time, then line id)."""
     rows = _host_sequences(read_access_lines(spark, data_dir))
     return S.penultimate_by_key(rows, "host", ["event_time", "line_id"], ["line_id", "path"])
 
 
 def collapse_repeated_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's requests with consecutive repeats of a path removed."""
     rows = _host_sequences(read_access_lines(spark, data_dir))
     chunk = F.floor(F.unix_seconds("event_time") / SEQUENCE_CHUNK_SECONDS)
     return S.collapse_runs(
@@ -135,11 +159,13 @@ def _request_paths(lines: DataFrame) -> DataFrame:
 
 
 def path_char_kgrams(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    """Every overlapping k-code-point substring of each request path."""
     paths = _request_paths(read_access_lines(spark, data_dir))
     return S.kgrams(paths, "path", k, keys=["line_id"])
 
 
 def most_frequent_path_kgram(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    """The commonest k-gram over all request paths (ties to the smallest gram)."""
     return S.most_frequent_kgram(_request_paths(read_access_lines(spark, data_dir)), "path", k)
 
 
@@ -160,6 +186,7 @@ def read_ingest_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the parsed, de-duplicated request table partitioned by event date and return it."""
     table = f"{run_dir(spark, 'access_log_ingest')}/requests"
     write_ingest_table(read_access_lines(spark, data_dir), table)
     return read_ingest_table(spark, table)
