@@ -305,6 +305,7 @@ def cross_validate_ridge(
         evaluator=evaluator,
         numFolds=folds,
         foldCol="fold",
+        parallelism=len(reg_params),
     )
     model = cv.fit(data)
     params = [float(pm[lr.regParam]) for pm in grid]
