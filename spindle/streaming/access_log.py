@@ -197,9 +197,12 @@ def start_hourly_traffic_watermark(
 ) -> StreamingQuery:
     """Hourly event-time request counts, each hour emitted once it is closed.
 
-    The watermark on event time closes an hour ``lateness`` after the newest
-    event seen passes its end; lines for a closed hour are dropped, and state
-    for closed hours is released.  Lines without an event time are not counted.
+    The watermark on event time trails the newest event seen by ``lateness``;
+    an hour is emitted and its state released once the watermark passes its
+    end.  A line is dropped as late when it is older than the watermark of the
+    previous micro-batch (Spark's rule with chained stateful operators), so a
+    line is never dropped while its hour is still open.  Lines without an
+    event time are not counted.
     """
     lines = line_stream(spark, source_dir)
     parsed = lines.withColumn("event_time", L.event_time(L.time_text(F.col("line"))))

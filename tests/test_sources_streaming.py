@@ -60,3 +60,53 @@ def test_stream_replays_and_restart(spark, tmp_path):
     stats_q, stats = S.start_content_size_stats(spark, src, str(tmp_path / "cs"), str(tmp_path / "csk"))
     stats_q.awaitTermination()
     assert S.content_size_stats(spark, stats).first()["avg_bytes"] == 10.0
+
+
+def test_price_stream_keeps_latest_publication(spark, tmp_path):
+    from spindle.sources import PRICE_WEEKS_SCHEMA
+    from spindle.streaming import prices as SP
+
+    def rec(row_id, week, day, price):
+        return (row_id, "M1", week, 1.0, price, price, price, None, datetime.datetime(2020, 1, day))
+
+    src, table = str(tmp_path / "src"), str(tmp_path / "current")
+    quarantine, ck = str(tmp_path / "quarantine"), str(tmp_path / "ck")
+    batches = [
+        [rec(1, "6/1/2020", 2, 10.0), rec(2, "13/1/2020", 2, 11.0)],
+        [rec(3, "06/01/2020", 5, 20.0), rec(3, "06/01/2020", 5, 20.0), rec(9, "bad", 5, 1.0)],
+        # An older publication of week 6/1 arriving after the newer one.
+        [rec(4, "6/1/2020", 3, 30.0), rec(5, "3/2/2021", 4, 40.0)],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, PRICE_WEEKS_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        SP.start_price_upsert(spark, src, table, quarantine, ck).awaitTermination()
+    SP.start_price_upsert(spark, src, table, quarantine, ck).awaitTermination()
+    got = sorted((r["week_date"], r["row_id"], r["unleaded_95"]) for r in SP.read_current_prices(spark, table).collect())
+    assert got == [
+        (datetime.date(2020, 1, 6), 3, 20.0),
+        (datetime.date(2020, 1, 13), 2, 11.0),
+        (datetime.date(2021, 2, 3), 5, 40.0),
+    ]
+    assert [r["row_id"] for r in spark.read.parquet(quarantine).collect()] == [9]
+
+
+def test_watermark_closes_hours_and_drops_late_lines(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "hours"), str(tmp_path / "ck")
+
+    def line(i, hour, minute=0):
+        text = f'h{i} - - [02/Mar/2026:{hour:02d}:{minute:02d}:00 +0000] "GET /p HTTP/1.0" 200 1'
+        return _row(i, text, min(hour, 23))
+
+    # Spark drops a row as late against the watermark of the batch before, so
+    # line 6 (for 01:00-02:00) arrives two batches after the watermark passed 02:00.
+    _write_batches(spark, src, [
+        [line(1, 1), line(2, 1, 30), line(3, 2)],
+        [line(4, 6)],
+        [line(5, 9)],
+        [line(6, 1, 45), line(7, 13)],
+        [line(8, 20)],
+    ])
+    S.start_hourly_traffic_watermark(spark, src, out, ck, lateness="2 hours").awaitTermination()
+    got = {r["hour"].hour: r["requests"] for r in spark.read.parquet(out).collect()}
+    assert got.get(1) == 2 and got.get(2) == 1
+    assert set(got) <= {1, 2, 6, 9, 13}
