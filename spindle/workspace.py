@@ -2,9 +2,10 @@
 
 Jobs that cut lineage or write tables put them under the cluster's shared
 checkpoint folder (``spark.checkpoint.dir``).  When the session names none
-(a local run or a test), a private folder is created once per application and
-registered as the checkpoint folder, so that ``DataFrame.checkpoint()`` works
-as well.
+(a local-mode run or a test), a private folder is created once per
+application and registered as the checkpoint folder, so that
+``DataFrame.checkpoint()`` works as well.  On a cluster the setting is
+required: a machine-local folder would not be visible to other executors.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     base = sc.getConf().get(_CONF_KEY, None) or spark.conf.get(_CONF_KEY, None)
     if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                "set spark.checkpoint.dir to a shared folder: jobs write tables and checkpoints there"
+            )
         app = sc.applicationId
         if app not in _local_bases:
             _local_bases[app] = tempfile.mkdtemp(prefix="spindle-")
