@@ -76,6 +76,16 @@ def event_time(time_text_col: Column) -> Column:
     return F.try_to_timestamp(time_text_col, F.lit(TIME_FORMAT))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The instant truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def log_fields(line: Column) -> dict[str, Column]:
     """The five parsed fields of a log line, by output column name."""
     return {

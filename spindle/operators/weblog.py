@@ -41,7 +41,7 @@ def with_log_fields(lines: DataFrame) -> DataFrame:
     fields = L.log_fields(line)
     df = lines.withColumns(fields)
     return df.withColumns({"event_time": L.event_time(F.col("time_text"))}).withColumn(
-        "event_date", F.to_date(F.col("event_time"))
+        "event_date", L.utc_date(F.col("event_time"))
     )
 
 
@@ -236,7 +236,7 @@ def parse_failure_samples(lines: DataFrame, per_field: int = 3) -> DataFrame:
 def hourly_traffic(rows: DataFrame, ok_status: int = 200, not_found_status: int = 404) -> DataFrame:
     """Per UTC event hour (null hour for lines without event time)."""
     return (
-        rows.withColumn("hour", F.date_trunc("hour", F.col("event_time")))
+        rows.withColumn("hour", L.utc_hour(F.col("event_time")))
         .groupBy("hour")
         .agg(*traffic_measures(ok_status, not_found_status))
     )

@@ -135,7 +135,7 @@ def status_counts(spark: SparkSession, table: ChangeTable) -> DataFrame:
 
 def start_hourly_traffic(spark, source_dir, table_path, checkpoint_path, **kw) -> tuple[StreamingQuery, ChangeTable]:
     table = ChangeTable(table_path, ["hour"])
-    hour = F.date_trunc("hour", F.col("event_time")).alias("hour")
+    hour = L.utc_hour(F.col("event_time")).alias("hour")
     q = start_running_aggregate(
         spark, source_dir, [hour], W.traffic_measures(), table, checkpoint_path, **kw
     )
