@@ -195,9 +195,9 @@ def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 REPORT_SCHEMA = "report string, rank int, item string, value double"
 
 
-def _report(df: DataFrame, name: str, item, value) -> DataFrame:
+def _report(df: DataFrame, name: str | None, item, value) -> DataFrame:
     return df.select(
-        F.lit(name).alias("report"),
+        (F.col("report") if name is None else F.lit(name)).alias("report"),
         F.col("rank").cast("int").alias("rank"),
         item.cast("string").alias("item"),
         value.cast("double").alias("value"),
@@ -205,21 +205,40 @@ def _report(df: DataFrame, name: str, item, value) -> DataFrame:
 
 
 def build_log_report(parsed: DataFrame) -> DataFrame:
-    """All reports of the log job from one parsed, de-duplicated line table."""
-    counts = parsed.agg(F.count(F.lit(1)).alias("n")).withColumn("rank", F.lit(1))
-    line_count = _report(counts, "line_count", F.lit(None), F.col("n"))
+    """All reports of the log job from one parsed, de-duplicated line table.
 
-    stats = W.content_size_stats(parsed)
-    size = stats.select(
-        F.posexplode(
+    The scalar reports (line count, size statistics, 404 count) come from one
+    aggregate; each keyed report is its own partially aggregated group-by.
+    """
+    scalars = parsed.agg(
+        F.count(F.lit(1)).cast("double").alias("lines"),
+        F.min("bytes").cast("double").alias("min"),
+        F.max("bytes").cast("double").alias("max"),
+        F.avg("bytes").alias("avg"),
+        F.count_if(F.col("status") == 404).cast("double").alias("not_found"),
+    )
+    items = scalars.select(
+        F.explode(
             F.array(
-                F.struct(F.lit("min").alias("k"), F.col("min_bytes").cast("double").alias("v")),
-                F.struct(F.lit("max").alias("k"), F.col("max_bytes").cast("double").alias("v")),
-                F.struct(F.lit("avg").alias("k"), F.col("avg_bytes").alias("v")),
+                *[
+                    F.struct(
+                        F.lit(r).alias("report"),
+                        F.lit(k).alias("rank"),
+                        F.lit(i).cast("string").alias("item"),
+                        F.col(c).alias("value"),
+                    )
+                    for r, k, i, c in [
+                        ("line_count", 1, None, "lines"),
+                        ("content_size", 1, "min", "min"),
+                        ("content_size", 2, "max", "max"),
+                        ("content_size", 3, "avg", "avg"),
+                        ("not_found_count", 1, None, "not_found"),
+                    ]
+                ]
             )
-        ).alias("pos", "kv")
-    ).withColumn("rank", F.col("pos") + 1)
-    content_size = _report(size, "content_size", F.col("kv.k"), F.col("kv.v"))
+        ).alias("r")
+    ).select("r.*")
+    scalar_reports = _report(items, None, F.col("item"), F.col("value"))
 
     status_counts = parsed.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
     statuses = with_rank(status_counts, 100, F.col("n").desc(), F.col("status").asc())
@@ -234,14 +253,11 @@ def build_log_report(parsed: DataFrame) -> DataFrame:
     error_path = _report(errors, "error_path", F.col("path"), F.col("n"))
 
     nf_lines = parsed.where(F.col("status") == 404)
-    nf = nf_lines.agg(F.count(F.lit(1)).alias("n")).withColumn("rank", F.lit(1))
-    nf_count = _report(nf, "not_found_count", F.lit(None), F.col("n"))
-
     nf_paths = nf_lines.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
     nf_paths = with_rank(nf_paths, 20, F.col("n").desc(), F.col("path").asc())
     nf_path = _report(nf_paths, "not_found_path", F.col("path"), F.col("n"))
 
-    parts = [line_count, content_size, status, frequent, error_path, nf_count, nf_path]
+    parts = [scalar_reports, status, frequent, error_path, nf_path]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

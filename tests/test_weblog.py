@@ -147,3 +147,19 @@ def test_sessions_do_not_depend_on_chunks(spark):
         out = S.sessionize(df, "host", "event_time", "line_id", 1800, chunk).orderBy("host", "line_id").collect()
         got = {k: [r["session"] for r in out if r["host"] == k] for k in minutes}
         assert got == expected, width
+
+
+def test_ingest_rerun_gives_same_table(spark, sf001, tmp_path):
+    from spindle.sources import read_access_lines
+
+    table = str(tmp_path / "requests")
+    lines = read_access_lines(spark, sf001)
+    weblog.write_ingest_table(lines, table)
+    first = sorted(weblog.read_ingest_table(spark, table).collect())
+    weblog.write_ingest_table(lines, table)
+    second = weblog.read_ingest_table(spark, table)
+    assert sorted(second.collect()) == first
+    assert second.count() == lines.select("line_id").distinct().count()
+    assert os.path.isdir(os.path.join(table, "event_date=__HIVE_DEFAULT_PARTITION__")) or all(
+        r["event_date"] is not None for r in first
+    )
