@@ -4,7 +4,6 @@ the current table, audits, series preparation and training windows."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spindle.operators import prices as PR
 from spindle.operators import splits as SP

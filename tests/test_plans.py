@@ -1,6 +1,5 @@
 """Physical-plan properties that matter at scale."""
 
-import os
 
 import pytest
 

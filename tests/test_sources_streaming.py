@@ -1,9 +1,6 @@
 """Folder readers and the streaming jobs (replays across batches, restarts)."""
 
 import datetime
-import os
-
-from pyspark.sql import functions as F
 
 from spindle.operators import weblog as W
 from spindle.sources import ACCESS_LINES_SCHEMA, scan_text_lines
