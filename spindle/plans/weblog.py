@@ -12,8 +12,10 @@ from spindle.operators.ranking import with_rank
 from spindle.sources import read_access_lines
 from spindle.workspace import run_dir
 
-# Width of the time chunks that split one host's request sequence.
+# Width of the time chunks that split one host's request sequence, and the
+# number of lines above which a host gets narrower chunks (down to 1 second).
 SEQUENCE_CHUNK_SECONDS = 3600
+CHUNK_TARGET_LINES = 4_000_000
 
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +136,39 @@ def source_file_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.source_file_line_audit(read_access_lines(spark, data_dir))
 
 
+def sequence_chunks(rows: DataFrame, key: str = "host", time_col: str = "event_time") -> DataFrame:
+    """Add ``_seq_chunk``: a time chunk of each key's sequence, narrower for busy keys.
+
+    Keys with at most ``CHUNK_TARGET_LINES`` rows use hourly chunks.  A busier
+    key gets chunks of ``CHUNK_TARGET_LINES * span / rows`` seconds (at least
+    one), so its chunks hold about that many rows however large it is.  The
+    busy keys are a broadcast table with at most rows / CHUNK_TARGET_LINES
+    entries, so no key is ever shuffled to a single task to size its chunks.
+    """
+    t = F.unix_seconds(F.col(time_col))
+    busy = (
+        rows.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"), (F.max(t) - F.min(t) + 1).alias("_span"))
+        .where(F.col("_rows") > CHUNK_TARGET_LINES)
+        .select(
+            key,
+            F.greatest(
+                F.lit(1.0),
+                F.least(
+                    F.lit(float(SEQUENCE_CHUNK_SECONDS)),
+                    F.col("_span") * CHUNK_TARGET_LINES / F.col("_rows"),
+                ),
+            ).alias("_width"),
+        )
+    )
+    width = F.coalesce(F.col("_width"), F.lit(float(SEQUENCE_CHUNK_SECONDS)))
+    return (
+        rows.join(F.broadcast(busy), key, "left")
+        .withColumn("_seq_chunk", F.floor(t / width))
+        .drop("_width")
+    )
+
+
 def _host_sequences(lines: DataFrame) -> DataFrame:
     rows = W.distinct_lines(lines, ["host", "path", "event_time"])
     return rows.where(F.col("event_time").isNotNull())
@@ -147,10 +182,9 @@ def penultimate_path_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collapse_repeated_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's requests with consecutive repeats of a path removed."""
-    rows = _host_sequences(read_access_lines(spark, data_dir))
-    chunk = F.floor(F.unix_seconds("event_time") / SEQUENCE_CHUNK_SECONDS)
+    rows = sequence_chunks(_host_sequences(read_access_lines(spark, data_dir)))
     return S.collapse_runs(
-        rows, "host", ["event_time", "line_id"], "path", chunk, columns=["line_id"]
+        rows, "host", ["event_time", "line_id"], "path", F.col("_seq_chunk"), columns=["line_id"]
     )
 
 
@@ -288,8 +322,9 @@ def host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = W.distinct_lines(read_access_lines(spark, data_dir), ["host", "event_time", "bytes"]).where(
         F.col("event_time").isNotNull()
     )
-    chunk = F.floor(F.unix_seconds("event_time") / SEQUENCE_CHUNK_SECONDS)
-    numbered = S.sessionize(rows, "host", "event_time", "line_id", SESSION_GAP_SECONDS, chunk)
+    numbered = S.sessionize(
+        sequence_chunks(rows), "host", "event_time", "line_id", SESSION_GAP_SECONDS, F.col("_seq_chunk")
+    ).drop("_seq_chunk")
     sessions = numbered.groupBy("host", "session").agg(
         F.min("event_time").alias("start_time"),
         F.max("event_time").alias("end_time"),

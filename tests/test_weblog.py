@@ -163,3 +163,16 @@ def test_ingest_rerun_gives_same_table(spark, sf001, tmp_path):
     assert os.path.isdir(os.path.join(table, "event_date=__HIVE_DEFAULT_PARTITION__")) or all(
         r["event_date"] is not None for r in first
     )
+
+
+@pytest.mark.parametrize("name", ["collapse_repeated_paths", "host_sessions"])
+def test_busy_hosts_get_narrow_chunks(spark, sf001, monkeypatch, name):
+    monkeypatch.setattr(weblog, "CHUNK_TARGET_LINES", 1)
+    rows = W.distinct_lines(weblog.read_access_lines(spark, sf001), ["host", "event_time"]).where(
+        "event_time is not null"
+    )
+    chunked = weblog.sequence_chunks(rows)
+    assert chunked.select("host", "_seq_chunk").distinct().count() > rows.select(
+        "host", F.floor(F.unix_seconds("event_time") / 3600)
+    ).distinct().count()
+    assert_same(getattr(weblog, name)(spark, sf001), sf001, getattr(weblog_sql, name.upper() + "_SQL"))
