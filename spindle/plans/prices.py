@@ -9,34 +9,28 @@ from spindle.operators import prices as PR
 from spindle.operators import splits as SP
 from spindle.operators import timeseries as TS
 from spindle.sources import read_price_weeks
-from spindle.workspace import run_dir
+from spindle.workspace import latest_snapshot, run_dir, write_snapshot
 
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 VALIDATION_FRACTION = 0.2
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def upsert_price_table(
     spark: SparkSession, records: DataFrame, table_path: str, quarantine_path: str
 ) -> DataFrame:
-    """Merge ``records`` into the current table at ``table_path`` and quarantine bad weeks.
+    """Merge ``records`` into the current table at ``table_path``; quarantine bad weeks.
 
-    The merged result is checkpointed before the table is replaced, so the
-    overwrite never reads the files it is replacing; rerunning with the same
-    records leaves the table unchanged.
+    The newest complete snapshot of the table is merged with the records and
+    written as a new snapshot, so the merge never reads what it writes, an
+    interrupted run leaves the previous snapshot current, and rerunning with
+    the same records gives the same table.
     """
-    PR.invalid_week_records(records).write.mode("append").parquet(quarantine_path)
-    current = spark.read.parquet(table_path) if _table_exists(spark, table_path) else None
-    merged = PR.merge_current(current, records).checkpoint()
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    write_snapshot(PR.invalid_week_records(records), quarantine_path)
+    previous = latest_snapshot(spark, table_path)
+    current = spark.read.parquet(previous) if previous else None
+    folder = write_snapshot(PR.merge_current(current, records), table_path)
+    return spark.read.parquet(folder)
 
 
 def current_prices(records: DataFrame) -> DataFrame:

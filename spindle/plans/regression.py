@@ -150,7 +150,7 @@ def cross_validate_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold mean RMSE of each ridge regParam; the best is refitted and saved."""
     split = materialize(spark, _split(spark, data_dir), "cross_validate_ridge")
     result = R.cross_validate_ridge(split.where("split = 'train'"), CV_REG_PARAMS)
-    result.model.write().overwrite().save(f"{run_dir(spark, 'cross_validate_ridge')}/best_model")
+    result.model.write().save(f"{run_dir(spark, 'cross_validate_ridge')}/best_model")
     return R.search_table(spark, result)
 
 

@@ -10,7 +10,7 @@ from spindle.operators import sequences as S
 from spindle.operators import weblog as W
 from spindle.operators.ranking import with_rank
 from spindle.sources import read_access_lines
-from spindle.workspace import run_dir
+from spindle.workspace import latest_snapshot, run_dir, write_snapshot
 
 # Width of the time chunks that split one host's request sequence, and the
 # number of lines above which a host gets narrower chunks (down to 1 second).
@@ -203,20 +203,25 @@ def most_frequent_path_kgram(spark: SparkSession, data_dir: str, k: int = 2) ->
     return S.most_frequent_kgram(_request_paths(read_access_lines(spark, data_dir)), "path", k)
 
 
-def write_ingest_table(lines: DataFrame, table_path: str) -> None:
-    """Write parsed, de-duplicated requests partitioned by event date.
+def write_ingest_table(lines: DataFrame, table_path: str) -> str:
+    """Write parsed, de-duplicated requests, partitioned by event date, as a new
+    snapshot of the table; return the snapshot folder.
 
-    The whole table is replaced, so rerunning after a stop gives the same
-    table.  Lines without event time go to the null partition.  The
+    Each run writes a complete snapshot and readers take the newest complete
+    one, so rerunning after a stop gives the same table and a stopped run is
+    never seen.  Lines without event time go to the null partition.  The
     de-duplication shuffle already balances rows, so each task writes one file
     per event date it holds; no extra repartition by date is needed.
     """
-    rows = W.ingest_rows(lines)
-    rows.write.mode("overwrite").partitionBy("event_date").parquet(table_path)
+    return write_snapshot(W.ingest_rows(lines), table_path, ["event_date"])
 
 
 def read_ingest_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*W.INGEST_COLUMNS)
+    """The newest complete snapshot of the request table."""
+    folder = latest_snapshot(spark, table_path)
+    if folder is None:
+        raise FileNotFoundError(f"no complete snapshot under {table_path}")
+    return spark.read.parquet(folder).select(*W.INGEST_COLUMNS)
 
 
 def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

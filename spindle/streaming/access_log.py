@@ -11,9 +11,10 @@ time plays no part in the de-duplication, so lines that are late in event
 time are still written and counted in their own hour.
 
 Sinks are exactly-once on restart: the ingest table is a file sink with its
-own commit log; running reports are update-mode aggregates whose changed keys
-are upserted into a keyed current table by ``foreachBatch``, so a retried
-batch rewrites identical values.
+own commit log; running reports are update-mode aggregates whose changed rows
+are appended, with their batch id, to a change log by ``foreachBatch``; the
+current value of a key is its row from the latest batch, so a retried batch
+appends identical rows.  Nothing written is ever rewritten or removed.
 """
 
 from __future__ import annotations
@@ -76,59 +77,27 @@ def read_ingest_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 class ChangeTable:
-    """Current values of a running aggregate, kept as a keyed table.
+    """Current values of a running aggregate, kept as an append-only change log.
 
     Each micro-batch of an update-mode aggregate carries the full current
-    value of every key it changed.  Rows are spread over hash buckets of the
-    key; a batch reads only the buckets it touches, replaces its keys there
-    (null keys match null keys), checkpoints the result and overwrites just
-    those buckets.  A retried batch writes the same values again.
+    value of every key it changed; those rows are appended with the batch id.
+    The current value of a key is its row from the latest batch, so a retried
+    batch appends identical rows and nothing written before is ever changed.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], buckets: int = 64):
+    def __init__(self, path: str, keys: Sequence[str]):
         self.path = path
         self.keys = list(keys)
-        self.buckets = buckets if keys else 1
-
-    def _bucket(self) -> Column:
-        if not self.keys:
-            return F.lit(0)
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def _exists(self, spark: SparkSession) -> bool:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn("_bucket", self._bucket()).persist()
-        try:
-            touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
-            if not touched:
-                return
-            merged = rows
-            if self._exists(spark):
-                current = spark.read.parquet(self.path).where(F.col("_bucket").isin(touched))
-                if self.keys:
-                    changed = rows.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys])
-                    cond = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in self.keys]
-                    current = current.join(changed, cond, "left_anti")
-                else:
-                    current = current.limit(0)
-                merged = current.select(*rows.columns).unionByName(rows)
-            (
-                merged.checkpoint()
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("_bucket")
-                .parquet(self.path)
-            )
-        finally:
-            rows.unpersist()
+        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(self.path)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop("_bucket")
+        changes = spark.read.parquet(self.path)
+        values = [c for c in changes.columns if c not in (*self.keys, "_batch")]
+        keys = self.keys or [F.lit(0).alias("_all")]
+        latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
+        return latest.select(*self.keys, "_v.*")
 
 
 def start_running_aggregate(

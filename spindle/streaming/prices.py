@@ -1,11 +1,12 @@
 """Continuous upsert of published price records into the current price table.
 
-Each micro-batch is merged into the current table by ``foreachBatch``: only
-the years of the weeks that the batch touches are read, merged with the batch
-(latest ``published_at`` wins, ties to the larger ``row_id``), checkpointed,
-and written back with dynamic partition overwrite, so other years are left
-untouched.  Merging is idempotent, so a batch retried after a restart changes
-nothing; an older publication arriving later never replaces a newer one.
+Each micro-batch is reduced to its latest record per market and week and
+appended to the table's record log (partitioned by week year) by
+``foreachBatch``; the current table is the latest publication per market and
+week over the log (ties to the larger ``row_id``).  Appending never rewrites
+earlier data, a batch retried after a restart appends rows that cannot change
+the winners, and an older publication arriving later never replaces a newer
+one.
 """
 
 from __future__ import annotations
@@ -18,35 +19,12 @@ from spindle.operators import prices as PR
 from spindle.sources import PRICE_WEEKS_SCHEMA
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, quarantine_path: str) -> None:
+def merge_batch(batch: DataFrame, table_path: str, quarantine_path: str) -> None:
     batch = batch.persist()
     try:
         PR.invalid_week_records(batch).write.mode("append").parquet(quarantine_path)
-        dated = PR.with_week_date(batch).where(F.col("week_date").isNotNull())
-        years = [r[0] for r in dated.select(F.year("week_date")).distinct().collect()]
-        if not years:
-            return
-        incoming = dated.select(*PR.CURRENT_COLUMNS)
-        if _exists(spark, table_path):
-            current = (
-                spark.read.parquet(table_path)
-                .where(F.col("week_year").isin(years))
-                .select(*PR.CURRENT_COLUMNS)
-            )
-            incoming = current.unionByName(incoming)
-        merged = PR.latest_per_week(incoming).withColumn("week_year", F.year("week_date")).checkpoint()
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("week_year")
-            .parquet(table_path)
-        )
+        latest = PR.latest_per_week(PR.with_week_date(batch)).withColumn("week_year", F.year("week_date"))
+        latest.write.mode("append").partitionBy("week_year").parquet(table_path)
     finally:
         batch.unpersist()
 
@@ -67,11 +45,12 @@ def start_price_upsert(
         .parquet(source_dir)
     )
     writer = records.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
-        lambda df, _id: merge_batch(spark, df, table_path, quarantine_path)
+        lambda df, _id: merge_batch(df, table_path, quarantine_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
 def read_current_prices(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*PR.CURRENT_COLUMNS)
+    """The current table: latest publication per market and week over the record log."""
+    return PR.latest_per_week(spark.read.parquet(table_path).drop("week_year"))

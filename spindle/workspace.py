@@ -52,3 +52,52 @@ def materialize(spark: SparkSession, df, job: str):
     path = f"{run_dir(spark, job)}/table"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+_SNAPSHOT = "snapshot="
+
+
+def write_snapshot(df, table_path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new snapshot of the table at ``table_path``; return its folder.
+
+    Snapshots are never changed or removed: a rerun adds a newer snapshot, and
+    a write that stops half-way leaves a folder without Spark's success
+    marker, which readers skip.  Names sort by creation time.
+    """
+    import time
+
+    folder = f"{table_path.rstrip('/')}/{_SNAPSHOT}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+    return folder
+
+
+def latest_snapshot(spark: SparkSession, table_path: str) -> str | None:
+    """The newest complete snapshot folder of a table, or None."""
+    root, fs = _fs(spark, table_path)
+    if not fs.exists(root):
+        return None
+    names = sorted(
+        (s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()),
+        reverse=True,
+    )
+    jvm = spark.sparkContext._jvm
+    for name in names:
+        if name.startswith(_SNAPSHOT):
+            folder = f"{table_path.rstrip('/')}/{name}"
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")):
+                return folder
+    return None

@@ -160,7 +160,9 @@ def test_ingest_rerun_gives_same_table(spark, sf001, tmp_path):
     second = weblog.read_ingest_table(spark, table)
     assert sorted(second.collect()) == first
     assert second.count() == lines.select("line_id").distinct().count()
-    assert os.path.isdir(os.path.join(table, "event_date=__HIVE_DEFAULT_PARTITION__")) or all(
+    snapshots = sorted(n for n in os.listdir(table) if n.startswith("snapshot="))
+    assert len(snapshots) == 2
+    assert os.path.isdir(os.path.join(table, snapshots[-1], "event_date=__HIVE_DEFAULT_PARTITION__")) or all(
         r["event_date"] is not None for r in first
     )
 
