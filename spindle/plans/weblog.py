@@ -10,7 +10,7 @@ from spindle.operators import sequences as S
 from spindle.operators import weblog as W
 from spindle.operators.ranking import with_rank
 from spindle.sources import read_access_lines
-from spindle.workspace import latest_snapshot, run_dir, write_snapshot
+from spindle.workspace import latest_snapshot, materialize, run_dir, write_snapshot
 
 # Width of the time chunks that split one host's request sequence, and the
 # number of lines above which a host gets narrower chunks (down to 1 second).
@@ -169,20 +169,25 @@ def sequence_chunks(rows: DataFrame, key: str = "host", time_col: str = "event_t
     )
 
 
-def _host_sequences(lines: DataFrame) -> DataFrame:
-    rows = W.distinct_lines(lines, ["host", "path", "event_time"])
-    return rows.where(F.col("event_time").isNotNull())
+def _host_sequences(spark: SparkSession, lines: DataFrame, columns: list[str], job: str) -> DataFrame:
+    """Distinct lines with an event time, written once: the sizing pass and both
+    branches of the chunked sequence operators read this table instead of
+    parsing and de-duplicating the log again."""
+    rows = W.distinct_lines(lines, ["host", "event_time", *columns]).where(F.col("event_time").isNotNull())
+    return materialize(spark, rows, job)
 
 
 def penultimate_path_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's second-to-last request (by event time, then line id)."""
-    rows = _host_sequences(read_access_lines(spark, data_dir))
+    rows = W.distinct_lines(read_access_lines(spark, data_dir), ["host", "path", "event_time"])
+    rows = rows.where(F.col("event_time").isNotNull())
     return S.penultimate_by_key(rows, "host", ["event_time", "line_id"], ["line_id", "path"])
 
 
 def collapse_repeated_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's requests with consecutive repeats of a path removed."""
-    rows = sequence_chunks(_host_sequences(read_access_lines(spark, data_dir)))
+    lines = read_access_lines(spark, data_dir)
+    rows = sequence_chunks(_host_sequences(spark, lines, ["path"], "collapse_repeated_paths"))
     return S.collapse_runs(
         rows, "host", ["event_time", "line_id"], "path", F.col("_seq_chunk"), columns=["line_id"]
     )
@@ -324,9 +329,7 @@ def host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per (host, session) with its first and last event time, duration,
     requests and bytes.  Lines without an event time are left out.
     """
-    rows = W.distinct_lines(read_access_lines(spark, data_dir), ["host", "event_time", "bytes"]).where(
-        F.col("event_time").isNotNull()
-    )
+    rows = _host_sequences(spark, read_access_lines(spark, data_dir), ["bytes"], "host_sessions")
     numbered = S.sessionize(
         sequence_chunks(rows), "host", "event_time", "line_id", SESSION_GAP_SECONDS, F.col("_seq_chunk")
     ).drop("_seq_chunk")
