@@ -178,3 +178,17 @@ def test_busy_hosts_get_narrow_chunks(spark, sf001, monkeypatch, name):
         "host", F.floor(F.unix_seconds("event_time") / 3600)
     ).distinct().count()
     assert_same(getattr(weblog, name)(spark, sf001), sf001, getattr(weblog_sql, name.upper() + "_SQL"))
+
+
+def test_smallest_distinct_with_a_hot_group_of_copies(spark):
+    from spindle.operators.ranking import smallest_distinct
+
+    # One key copied 3000 times next to a long tail of single rows, spread over tasks.
+    rows = [("g1", "a", 1)] * 3000 + [(f"g{i % 3}", f"k{i:04d}", i) for i in range(900)]
+    df = spark.createDataFrame(rows, "grp string, key string, n long").repartition(7)
+    got = sorted(tuple(r) for r in smallest_distinct(df, ["key", "n"], 4, group=["grp"]).collect())
+    distinct = sorted(set(rows))
+    want = sorted(r for g in {r[0] for r in rows} for r in [x for x in distinct if x[0] == g][:4])
+    assert got == want
+    top = [tuple(r) for r in smallest_distinct(df.select("key"), ["key"], 3).collect()]
+    assert top == [("a",), ("k0000",), ("k0001",)]
