@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindle.llm import url_filter
+from spindle.llm import bpe, url_filter
 
 #: Hosts, paths and verdicts of the page filter.
 PAGE_RULES = [
@@ -27,3 +27,8 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
     return url_filter.filter_urls(_table(spark, data_dir, "pages"), rules)
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the word vocabulary of TOKENIZER_DIR and decode it again."""
+    return bpe.encode_documents(_table(spark, data_dir, "documents"), bpe.tokenizer_path())
