@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindle.llm import bpe, url_filter
+from spindle.llm import bpe, line_crf, url_filter
 
 #: Hosts, paths and verdicts of the page filter.
 PAGE_RULES = [
@@ -32,3 +32,9 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the word vocabulary of TOKENIZER_DIR and decode it again."""
     return bpe.encode_documents(_table(spark, data_dir, "documents"), bpe.tokenizer_path())
+
+
+def document_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep or reject every document by its base rules and its share of content lines."""
+    docs = _table(spark, data_dir, "documents")
+    return line_crf.judge_lines(docs, line_crf.fit_line_model(docs, _table(spark, data_dir, "labels")))
