@@ -6,9 +6,10 @@ per document, page or conversation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spindle.llm import bpe, line_crf, url_filter
+from spindle.llm import boosted_quality, bpe, line_crf, pii_crf, url_filter
 
 #: Hosts, paths and verdicts of the page filter.
 PAGE_RULES = [
@@ -38,3 +39,22 @@ def document_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject every document by its base rules and its share of content lines."""
     docs = _table(spark, data_dir, "documents")
     return line_crf.judge_lines(docs, line_crf.fit_line_model(docs, _table(spark, data_dir, "labels")))
+
+
+def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in every document."""
+    docs = _table(spark, data_dir, "documents")
+    return pii_crf.find_private(docs, pii_crf.fit_skip_chain(docs))
+
+
+def _held_out(doc_id: Column) -> Column:
+    """A third of the documents, by a checksum of the id; their labels are kept from the fit."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of every document with trees that never saw the held-out labels."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").where(~_held_out(F.col("doc_id")))
+    scored = boosted_quality.score_quality(docs, boosted_quality.fit_quality(docs, labels))
+    return scored.select("doc_id", F.coalesce(_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score", "predicted")
