@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.llm import boosted_quality, bpe, line_crf, pii_crf, url_filter
+from spindle.llm import boosted_quality, bpe, line_crf, passage_dedup, pii_crf, suffix_dedup, url_filter
 
 #: Hosts, paths and verdicts of the page filter.
 PAGE_RULES = [
@@ -58,3 +58,13 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").where(~_held_out(F.col("doc_id")))
     scored = boosted_quality.score_quality(docs, boosted_quality.fit_quality(docs, labels))
     return scored.select("doc_id", F.coalesce(_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 35 words or more that occurs again anywhere."""
+    return passage_dedup.remove_repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def documents_without_later_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove byte strings of 50 bytes or more that an earlier document holds."""
+    return suffix_dedup.remove_later_copies(_table(spark, data_dir, "documents")).drop("kept")
