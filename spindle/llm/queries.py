@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.llm import boosted_quality, bpe, line_crf, passage_dedup, pii_crf, suffix_dedup, url_filter
+from spindle.llm import (
+    boosted_quality, bpe, decontaminate, line_crf, near_dedup, passage_dedup, pii_crf, suffix_dedup, url_filter,
+)
 
 #: Hosts, paths and verdicts of the page filter.
 PAGE_RULES = [
@@ -68,3 +70,13 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
 def documents_without_later_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove byte strings of 50 bytes or more that an earlier document holds."""
     return suffix_dedup.remove_later_copies(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def documents_with_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words of every document that ten-word passages of the benchmark cover."""
+    return decontaminate.find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that share three quarters of their shingles, directly or through others."""
+    return near_dedup.group_near_duplicates(_table(spark, data_dir, "documents"))
