@@ -118,3 +118,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_W
         F.size(ids).cast("long").alias("n_items"), F.sha2(F.array_join(ids, ",").cast("binary"), 256).alias("items_sha256"),
         F.col("hit").isNotNull().alias("contaminated"),
     )
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """The same columns without the rows that hold a passage of the benchmark."""
+    rows = numbered(docs)
+    hit = phrase_matches(rows, items, window).select(F.col("row").alias("hit")).distinct()
+    return rows.join(hit, F.col("row") == F.col("hit"), "left_anti").select("source.*")

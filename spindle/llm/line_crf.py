@@ -223,6 +223,27 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCU
     return _fit(relabelled)
 
 
+def _verdicts(part: Slice, model: LineModel) -> tuple[SliceLines, np.ndarray, np.ndarray]:
+    """Counts, failures of a base rule and the content share of each document."""
+    found = measure(part)
+    content = model.decode(found.features, found.doc)
+    share = np.bincount(found.doc, found.chars * content, part.n) / np.maximum(found.word_chars, 1)
+    failed = (found.n_words < MIN_WORDS) | (100 * found.n_repeat_words > MAX_REPEAT_PERCENT * found.n_words)
+    return found, failed, share
+
+
+def keep_good_documents(docs: DataFrame, model: LineModel) -> DataFrame:
+    """The rows of ``docs`` that pass the base rules and are mostly content, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"]):
+                _, failed, share = _verdicts(part, model)
+                yield batch.slice(part.first, part.n).filter(pa.array(~failed & (share >= CONTENT_SHARE)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def judge_lines(docs: DataFrame, model: LineModel) -> DataFrame:
     """Count what the base rules need and keep documents that are mostly content.
 
@@ -235,10 +256,7 @@ def judge_lines(docs: DataFrame, model: LineModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
-                found = measure(part)
-                content = model.decode(found.features, found.doc)
-                share = np.bincount(found.doc, found.chars * content, part.n) / np.maximum(found.word_chars, 1)
-                failed = (found.n_words < MIN_WORDS) | (100 * found.n_repeat_words > MAX_REPEAT_PERCENT * found.n_words)
+                found, failed, share = _verdicts(part, model)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].slice(part.first, part.n),
                     "n_words": found.n_words, "word_chars": found.word_chars, "n_symbols": found.n_symbols,

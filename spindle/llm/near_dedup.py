@@ -146,6 +146,13 @@ def _apart(buckets: DataFrame, joined: DataFrame) -> DataFrame:
     return pairs.select(F.least("row", "b").alias("a"), F.greatest("row", "b").alias("b")).distinct()
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The same columns with one row of each group of near duplicates: the one with the least ``doc_id``."""
+    rows = numbered(docs)
+    kept = _grouped(rows).where("kept").select(F.col("row").alias("stays"))
+    return rows.join(kept, F.col("row") == F.col("stays"), "left_semi").select("source.*")
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar shingle sets.
 
@@ -154,10 +161,13 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     that document).  Null and empty texts have no shingles and stay alone.  Repeated rows are documents
     of their own, of which one is kept.
     """
-    rows = numbered(docs)
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    return _grouped(numbered(docs)).drop("row")
+
+
+def _grouped(rows: DataFrame) -> DataFrame:
+    kind = rows.schema["doc_id"].dataType.simpleString()
     signed_rows = settled(
-        rows.mapInArrow(_sign, f"row long, doc_id {kind}, n_shingles long, set_hash long, bands array<long>"), "near"
+        rows.select("row", "doc_id", "text").mapInArrow(_sign, f"row long, doc_id {kind}, n_shingles long, set_hash long, bands array<long>"), "near"
     )
     full = signed_rows.where("n_shingles > 0")
     classes = full.groupBy("set_hash", "n_shingles").agg(F.min("row").alias("least"))
@@ -186,5 +196,5 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         owner, (F.col("set_hash") == F.col("hash")) & (F.col("n_shingles") == F.col("size")), "left"
     ).withColumn("owner", F.when(F.col("n_shingles") > 0, F.col("owner")).otherwise(F.col("row")))
     return grouped.join(named, F.col("owner") == F.col("first")).select(
-        "doc_id", "n_shingles", "component_id", (F.col("row") == F.col("owner")).alias("kept")
+        "row", "doc_id", "n_shingles", "component_id", (F.col("row") == F.col("owner")).alias("kept")
     )

@@ -33,15 +33,15 @@ def settled(df: DataFrame, job: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``row`` (a unique long in the order of ``doc_id``), ``doc_id`` and ``text``.
+    """``row`` (a unique long in the order of ``doc_id``), ``doc_id``, ``text`` and ``source``, the whole row.
 
     Whole-number ids that are unique serve as they are.  With null, repeated or other ids the rows are
     sorted by id, then text, and numbered; each is then a document of its own.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.struct("*").alias("source"))
     if isinstance(docs.schema["doc_id"].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         odd = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
         if odd.isEmpty():
-            return docs.select(F.col("doc_id").cast("long").alias("row"), "doc_id", "text")
+            return docs.select(F.col("doc_id").cast("long").alias("row"), "doc_id", "text", "source")
     in_order = docs.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
-    return settled(in_order.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered")
+    return settled(in_order.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "source"), "numbered")
