@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindle.llm.repeats import Rule, removed_units, repeated_windows
+from spindle.llm.repeats import Rule, removals, repeated_windows
 from spindle.llm.storage import numbered
 from spindle.llm.text_batches import RunHashes, Slice
 
@@ -44,11 +44,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, with_t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, ranges in zip(batch["text"], batch["ranges"]):
-                words = (text.as_py() or "").encode().split()
+            for text, removed in removals(batch["text"], batch["ranges"], window):
+                words = text.encode().split()
                 n, gone = len(words), 0
-                if ranges.is_valid:
-                    away = removed_units(ranges.as_py(), window, n)
+                if removed:
+                    away = removed(n)
                     gone = int(away.sum())
                     words = [w for w, a in zip(words, away.tolist()) if not a]
                 kept = b" ".join(words)

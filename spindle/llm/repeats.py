@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindle.llm.storage import settled
-from spindle.llm.text_batches import RunHashes, Slice, signed, slices
+from spindle.llm.text_batches import RunHashes, Slice, covered, mix, signed, slices
 
 #: What is known of a row: still to be compared, repeated here, branching here; or final.
 OPEN, AGAIN, BRANCHES, COVERED, DETAIL = 0, 1, 2, 8, 16
@@ -80,16 +81,16 @@ def _settle(seed: np.ndarray, path: np.ndarray, row: np.ndarray, state: np.ndarr
     branches |= np.add.reduceat(new_path.astype(np.int64), seeds) > 1
     branches = branches[seed_of]
     first = r[heads][path_of]
-    covered = r > first if rule.earlier else again[path_of]
+    repeated = r > first if rule.earlier else again[path_of]
     # a source for the comparison of single windows: what is first of its path
     source = (r == first) if rule.earlier else new_path
     if local:
         speaks = new_path & (~branches | new_seed)
         keep = AGAIN * again[path_of] | BRANCHES * branches
-        final = np.where(covered, COVERED, 0) | np.where(branches & source, DETAIL, 0)
+        final = np.where(repeated, COVERED, 0) | np.where(branches & source, DETAIL, 0)
         out = np.where(speaks | (final == 0), keep, final)
     else:
-        out = np.where(covered, COVERED, 0) | np.where(branches & source, DETAIL, 0)
+        out = np.where(repeated, COVERED, 0) | np.where(branches & source, DETAIL, 0)
     back = np.empty(len(order), np.int64)
     back[order] = out
     return back
@@ -99,6 +100,8 @@ SCHEMA = "seed long, path long, row long, start int, n int, state int"
 
 
 def _batch(seed, path, row, start, n, state) -> pa.RecordBatch:
+    # settled rows have nobody to meet: they spread over all partitions
+    seed = np.where(state < COVERED, seed, mix((row * 1_000_003 + start).astype(np.uint64)))
     return pa.RecordBatch.from_arrays(
         [pa.array(signed(seed)), pa.array(signed(path)), pa.array(row), *(pa.array(x.astype(np.int32)) for x in (start, n, state))],
         ["seed", "path", "row", "start", "n", "state"],
@@ -155,7 +158,7 @@ def _meet(rule: Rule) -> Callable:
     return run
 
 
-def _windows(rule: Rule) -> Callable:
+def _windows(rule: Rule, turn: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch["row"].to_numpy(zero_copy_only=False)
@@ -170,6 +173,10 @@ def _windows(rule: Rule) -> Callable:
                 start, of = np.repeat(begin, n) + within, np.repeat(of, n)
                 at = start + first[of]
                 edge = RunHashes(values).of(at, at + rule.window)
+                mine = edge % np.uint64(rule.passes) == turn
+                edge, start, of, at = edge[mine], start[mine], of[mine], at[mine]
+                if not len(at):
+                    continue
                 row, same = rows[part.first + of], np.zeros(len(at), np.uint64)
                 state = _settle(edge, same, row, np.zeros(len(at), np.int64), rule, True)
                 yield _batch(edge, same, row, start, np.ones(len(at), np.int64), state)
@@ -197,15 +204,22 @@ def repeated_windows(docs: DataFrame, rule: Rule) -> DataFrame:
         met = settled(met.select("row", "start", "n", "state"), "repeats")
         found = met if found is None else found.union(met)
     detail = texts.join(_by_row(found, DETAIL), F.col("row") == F.col("found")).select("row", "text", "ranges")
-    single = detail.mapInArrow(_windows(rule), SCHEMA).repartition("seed").mapInArrow(_meet(rule), SCHEMA)
-    found = found.union(settled(single.where(F.col("state") == COVERED).select("row", "start", "n", "state"), "repeats"))
+    detail = settled(detail, "repeats") if rule.passes > 1 else detail
+    for turn in range(rule.passes):
+        single = detail.mapInArrow(_windows(rule, turn), SCHEMA).repartition("seed").mapInArrow(_meet(rule), SCHEMA)
+        single = single.where(F.col("state") == COVERED).select("row", "start", "n", "state")
+        found = found.union(settled(single, "repeats"))
     return _by_row(found, COVERED)
 
 
-def removed_units(ranges: list[dict] | None, window: int, n: int) -> np.ndarray:
-    """Which of a document's ``n`` units lie in a repeated window."""
-    depth = np.zeros(n + 1, np.int64)
-    for part in ranges or ():
-        depth[part["start"]] += 1
-        depth[part["start"] + part["n"] - 1 + window] -= 1
-    return np.cumsum(depth[:-1]) > 0
+def removals(texts: pa.Array, ranges: pa.Array, window: int) -> Iterator[tuple[str, Callable[[int], np.ndarray] | None]]:
+    """Each text with a function that tells which of its ``n`` units lie in a repeated window, or None."""
+    flat = ranges.flatten()
+    start, n = (flat.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+    bounds = np.concatenate([[0], np.cumsum(ranges.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).tolist()
+
+    def removed(begin: int, end: int, units: int) -> np.ndarray:
+        return covered(start[begin:end], start[begin:end] + n[begin:end] - 1 + window, units)
+
+    for text, begin, end in zip(texts, bounds[:-1], bounds[1:]):
+        yield text.as_py() or "", partial(removed, begin, end) if end > begin else None

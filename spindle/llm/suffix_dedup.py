@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindle.llm.repeats import Rule, removed_units, repeated_windows
+from spindle.llm.repeats import Rule, removals, repeated_windows
 from spindle.llm.storage import numbered
 from spindle.llm.text_batches import Slice
 
@@ -48,11 +48,11 @@ def remove_later_copies(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, ranges in zip(batch["text"], batch["ranges"]):
-                data = (text.as_py() or "").encode()
+            for text, removed in removals(batch["text"], batch["ranges"], length):
+                data = text.encode()
                 n, gone, spans = len(data), 0, 0
-                if ranges.is_valid:
-                    away = removed_units(ranges.as_py(), length, n)
+                if removed:
+                    away = removed(n)
                     gone, spans = int(away.sum()), int((np.diff(away.astype(np.int8), prepend=0) == 1).sum())
                     data = np.frombuffer(data, np.uint8)[~away].tobytes()
                 out.append((n, gone, spans, hashlib.sha256(data).hexdigest(), data))
