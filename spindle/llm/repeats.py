@@ -38,7 +38,8 @@ class Rule:
     """``units`` gives the hashed units of a slice and the document of each; ``earlier`` asks for a
     match in a document with a smaller row number, else any other place counts.
 
-    ``passes`` splits the seeds into that many passes over the texts, which divides the disk they take.
+    ``passes`` splits the single windows into that many passes over their texts, which divides the disk
+    that they take.
     """
 
     units: Callable[[Slice], tuple[np.ndarray, np.ndarray]]
@@ -108,7 +109,7 @@ def _batch(seed, path, row, start, n, state) -> pa.RecordBatch:
     )
 
 
-def _paths(rule: Rule, turn: int) -> Callable:
+def _paths(rule: Rule) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch["row"].to_numpy(zero_copy_only=False)
@@ -128,11 +129,6 @@ def _paths(rule: Rule, turn: int) -> Callable:
                     continue
                 n = np.add.reduceat(whole.astype(np.int64), begin)
                 seed, path = seeds[at[begin]], hashes.of(begin, begin + n - 1 + rule.window)
-                if rule.passes > 1:
-                    mine = seed % np.uint64(rule.passes) == turn
-                    begin, n, seed, path = begin[mine], n[mine], seed[mine], path[mine]
-                    if not len(begin):
-                        continue
                 row = rows[part.first + doc[begin]]
                 state = _settle(seed, path, row, np.zeros(len(row), np.int64), rule, True)
                 yield _batch(seed, path, row, begin - np.searchsorted(doc, doc[begin]), n, state)
@@ -198,11 +194,8 @@ def repeated_windows(docs: DataFrame, rule: Rule) -> DataFrame:
     number ``n`` of windows, for the documents that have any.
     """
     texts = docs.select("row", "text")
-    found = None
-    for turn in range(rule.passes):
-        met = texts.mapInArrow(_paths(rule, turn), SCHEMA).repartition("seed").mapInArrow(_meet(rule), SCHEMA)
-        met = settled(met.select("row", "start", "n", "state"), "repeats")
-        found = met if found is None else found.union(met)
+    met = texts.mapInArrow(_paths(rule), SCHEMA).repartition("seed").mapInArrow(_meet(rule), SCHEMA)
+    found = settled(met.select("row", "start", "n", "state"), "repeats")
     detail = texts.join(_by_row(found, DETAIL), F.col("row") == F.col("found")).select("row", "text", "ranges")
     detail = settled(detail, "repeats") if rule.passes > 1 else detail
     for turn in range(rule.passes):

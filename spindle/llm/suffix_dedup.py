@@ -25,7 +25,7 @@ from spindle.llm.text_batches import Slice
 
 MATCH_BYTES = 50
 SEED_BYTES = 20
-#: Passes over the texts; each compares its share of the suffixes.
+#: Passes over texts whose suffixes are compared one by one; each takes its share.
 PASSES = 2
 
 
