@@ -36,7 +36,8 @@ def benchmark_windows(items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
 
 def _postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """``row``, ``pos`` and ``term`` wherever a document has one of the ``terms``."""
-    return docs.select("row", F.posexplode(words(F.col("text"))).alias("pos", "word")).join(
+    # the outer form, as Spark would add a filter that cuts every text into words once more
+    return docs.select("row", F.posexplode_outer(words(F.col("text"))).alias("pos", "word")).join(
         terms, F.col("word") == F.col("term")
     ).select("row", "pos", "term")
 
@@ -84,14 +85,19 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
     candidates = found.join(windows, "w").groupBy(F.col("row").alias("found")).agg(
         F.collect_set(F.struct("start", "phrase", "item_id", "met")).alias("candidates")
     )
+
+    def confirm(text_words: Column) -> Column:
+        matches = F.transform("candidates", lambda c: F.struct(
+            c["start"].alias("start"), F.size(c["phrase"]).alias("size"), c["item_id"].alias("item_id"),
+            (c["met"] & (F.slice(text_words, c["start"] + 1, F.size(c["phrase"])) == c["phrase"])).alias("exact"),
+        ))
+        return F.filter(matches, lambda m: m["exact"]) if slack == 0 else matches
+
+    # as a lambda's argument the words are found once per text, not once per candidate
     confirmed = docs.join(candidates, F.col("row") == F.col("found")).select(
-        "row", "candidates", words(F.col("text")).alias("words")
-    ).select("row", F.transform("candidates", lambda c: F.struct(
-        c["start"].alias("start"), F.size(c["phrase"]).alias("size"), c["item_id"].alias("item_id"),
-        (c["met"] & (F.slice(F.col("words"), c["start"] + 1, F.size(c["phrase"])) == c["phrase"])).alias("exact"),
-    )).alias("matches"))
-    kept = "m -> m.exact" if slack == 0 else "m -> true"
-    return confirmed.select("row", F.expr(f"inline(filter(matches, {kept}))"))
+        "row", F.flatten(F.transform(F.array(words(F.col("text"))), confirm)).alias("matches")
+    )
+    return confirmed.select("row", F.inline_outer("matches")).where("start is not null")
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
