@@ -160,7 +160,7 @@ class SkipChain:
 
 
 #: Used where a sample shows no personal data, or nothing else.
-DEFAULT = SkipChain(np.array([-4.0, 5, 0, 0, 1, 1, 4, 0, 0]), np.array([0.2, 3.0]))
+DEFAULT = SkipChain(np.array([-4.0, 5, 0, 0, 1, 1, 4, 0, 0]), np.array([0.2, 8.0]))
 
 
 def fit_skip_chain(docs: DataFrame, documents: int = FIT_DOCUMENTS) -> SkipChain:
