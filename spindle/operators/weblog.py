@@ -173,7 +173,7 @@ def distinct_not_found_paths(lines: DataFrame, status: int = 404, limit: int = 4
     line de-duplication is skipped.
     """
     paths = with_log_fields(lines).where(F.col("status") == status).select("path")
-    return smallest_distinct(paths, ["path"], limit)
+    return top_k(paths.select("path").distinct(), limit, F.col("path").asc())
 
 
 def top_not_found_paths(lines: DataFrame, status: int = 404, limit: int = 20) -> DataFrame:
@@ -242,10 +242,15 @@ def hourly_traffic(rows: DataFrame, ok_status: int = 200, not_found_status: int
     )
 
 
+def total_bytes() -> Column:
+    """Sum of response sizes, 0 without rows and null beyond a bigint."""
+    return F.coalesce(F.sum(F.col("bytes").cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).try_cast("bigint")
+
+
 def traffic_measures(ok_status: int = 200, not_found_status: int = 404) -> list[Column]:
     return [
         F.count(F.lit(1)).alias("requests"),
-        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+        total_bytes().alias("bytes"),
         F.count_if(F.col("status") != ok_status).alias("errors"),
         F.count_if(F.col("status") == not_found_status).alias("not_found"),
     ]

@@ -9,7 +9,7 @@ from spindle.operators import prices as PR
 from spindle.operators import splits as SP
 from spindle.operators import timeseries as TS
 from spindle.sources import read_price_weeks
-from spindle.workspace import latest_snapshot, run_dir, write_snapshot
+from spindle.workspace import latest_snapshot, materialize, run_dir, write_snapshot
 
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
@@ -79,16 +79,21 @@ def scaled_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return TS.minmax_scale(series(spark, data_dir), SCALED_COLUMNS)
 
 
+def scale_and_keep(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Scaled series rows, and each market's minimum and maximum per column as a written table."""
+    rows = series(spark, data_dir)
+    stats = materialize(spark, TS.minmax_stats(rows, SCALED_COLUMNS), "scaling_statistics")
+    return TS.minmax_scale(rows, SCALED_COLUMNS).select("market", "week_date", *SCALED_COLUMNS), stats
+
+
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scaled feature and target columns per series row."""
-    return scaled_series(spark, data_dir).select("market", "week_date", *SCALED_COLUMNS)
+    """Scaled feature and target columns per series row; the statistics for the inverse are written."""
+    return scale_and_keep(spark, data_dir)[0]
 
 
 def minmax_inverse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled values returned to original units with each market's stored min and max."""
-    rows = series(spark, data_dir)
-    stats = TS.minmax_stats(rows, SCALED_COLUMNS)
-    scaled = TS.minmax_scale(rows, SCALED_COLUMNS).select("market", "week_date", *SCALED_COLUMNS)
+    scaled, stats = scale_and_keep(spark, data_dir)
     return TS.minmax_inverse(scaled, stats, SCALED_COLUMNS)
 
 

@@ -41,9 +41,19 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted_split(_shifted(spark, data_dir), seed=SPLIT_SEED)
 
 
+def write_points(spark: SparkSession, data_dir: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Classify every line once and write two tables: valid points, and the other lines with their reason."""
+    out = out or run_dir(spark, "labeled_points")
+    _classified(spark, data_dir).write.partitionBy("reason").parquet(f"{out}/lines")
+    classified = spark.read.parquet(f"{out}/lines")
+    P.rejected_lines(classified).write.parquet(f"{out}/quarantine")
+    P.valid_points(classified).write.parquet(f"{out}/points")
+    return spark.read.parquet(f"{out}/points"), spark.read.parquet(f"{out}/quarantine")
+
+
 def parse_labeled_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid points (row_id, label, features); invalid lines give no row."""
-    return _points(spark, data_dir)
+    """Valid points (row_id, label, features), written beside a quarantine of the invalid lines."""
+    return write_points(spark, data_dir)[0]
 
 
 def point_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,10 +188,7 @@ def song_year_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     weights of each model are written to a model table.
     """
     out = run_dir(spark, "song_year_regression")
-    classified = P.classify_lines(read_point_lines(spark, data_dir))
-    P.rejected_lines(classified).write.parquet(f"{out}/quarantine")
-    P.valid_points(classified).write.parquet(f"{out}/points")
-    points = spark.read.parquet(f"{out}/points")
+    points, _ = write_points(spark, data_dir, out)
     weighted_split(P.shift_labels(points), seed=SPLIT_SEED).write.parquet(f"{out}/split")
     split = spark.read.parquet(f"{out}/split")
     train = split.where("split = 'train'")

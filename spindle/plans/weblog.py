@@ -12,10 +12,8 @@ from spindle.operators.ranking import with_rank
 from spindle.sources import read_access_lines
 from spindle.workspace import latest_snapshot, materialize, run_dir, write_snapshot
 
-# Width of the time chunks that split one host's request sequence, and the
-# number of lines above which a host gets narrower chunks (down to 1 second).
-SEQUENCE_CHUNK_SECONDS = 3600
-CHUNK_TARGET_LINES = 4_000_000
+# Width of the time chunks that split one host's request sequence.
+SEQUENCE_CHUNK_SECONDS = 60
 
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,41 +134,13 @@ def source_file_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.source_file_line_audit(read_access_lines(spark, data_dir))
 
 
-def sequence_chunks(rows: DataFrame, key: str = "host", time_col: str = "event_time") -> DataFrame:
-    """Add ``_seq_chunk``: a time chunk of each key's sequence, narrower for busy keys.
-
-    Keys with at most ``CHUNK_TARGET_LINES`` rows use hourly chunks.  A busier
-    key gets chunks of ``CHUNK_TARGET_LINES * span / rows`` seconds (at least
-    one), so its chunks hold about that many rows however large it is.  The
-    busy keys are a broadcast table with at most rows / CHUNK_TARGET_LINES
-    entries, so no key is ever shuffled to a single task to size its chunks.
-    """
-    t = F.unix_seconds(F.col(time_col))
-    busy = (
-        rows.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"), (F.max(t) - F.min(t) + 1).alias("_span"))
-        .where(F.col("_rows") > CHUNK_TARGET_LINES)
-        .select(
-            key,
-            F.greatest(
-                F.lit(1.0),
-                F.least(
-                    F.lit(float(SEQUENCE_CHUNK_SECONDS)),
-                    F.col("_span") * CHUNK_TARGET_LINES / F.col("_rows"),
-                ),
-            ).alias("_width"),
-        )
-    )
-    width = F.coalesce(F.col("_width"), F.lit(float(SEQUENCE_CHUNK_SECONDS)))
-    return (
-        rows.join(F.broadcast(busy), key, "left")
-        .withColumn("_seq_chunk", F.floor(t / width))
-        .drop("_width")
-    )
+def sequence_chunks(rows: DataFrame, time_col: str = "event_time") -> DataFrame:
+    """Add ``_seq_chunk``, the minute of a request: a busy host's sequence is spread over many tasks."""
+    return rows.withColumn("_seq_chunk", F.floor(F.unix_seconds(F.col(time_col)) / SEQUENCE_CHUNK_SECONDS))
 
 
 def _host_sequences(spark: SparkSession, lines: DataFrame, columns: list[str], job: str) -> DataFrame:
-    """Distinct lines with an event time, written once: the sizing pass and both
+    """Distinct lines with an event time, written once: both
     branches of the chunked sequence operators read this table instead of
     parsing and de-duplicating the log again."""
     rows = W.distinct_lines(lines, ["host", "event_time", *columns]).where(F.col("event_time").isNotNull())
@@ -214,11 +184,11 @@ def write_ingest_table(lines: DataFrame, table_path: str) -> str:
 
     Each run writes a complete snapshot and readers take the newest complete
     one, so rerunning after a stop gives the same table and a stopped run is
-    never seen.  Lines without event time go to the null partition.  The
-    de-duplication shuffle already balances rows, so each task writes one file
-    per event date it holds; no extra repartition by date is needed.
+    never seen.  Lines without event time go to the null partition.  Rows are
+    rebalanced by event date first, so the number of files follows the size of
+    the data, and a large date is split over several tasks.
     """
-    return write_snapshot(W.ingest_rows(lines), table_path, ["event_date"])
+    return write_snapshot(W.ingest_rows(lines).hint("rebalance", F.col("event_date")), table_path, ["event_date"])
 
 
 def read_ingest_table(spark: SparkSession, table_path: str) -> DataFrame:

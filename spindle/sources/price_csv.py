@@ -1,14 +1,15 @@
 """Weekly price CSV files with human-readable headers.
 
-Publishers write headers such as ``Unleaded 95 (€/1000L) (I)``.  The reader
-maps each header to a column name, builds the explicit schema in the order the
-file uses, skips the header row and returns the canonical column order.
-Empty cells read as null.
+Publishers write headers such as ``Unleaded 95 (€/1000L) (I)``, and not every
+file has the same columns in the same order.  The reader takes each file's own
+header, maps it to column names and reads files of equal headers together with
+an explicit schema.  Empty cells and columns that a file lacks read as null.
 """
 
 from __future__ import annotations
 
 import csv
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,40 +33,49 @@ PRICE_CSV_HEADERS = {
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def _read_header(spark: SparkSession, folder: str) -> list[str]:
-    first = (
-        spark.read.schema(T.StructType([T.StructField("value", T.StringType())]))
-        .text(folder)
-        .limit(1)
-        .collect()
+def _files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+    """Files grouped by the names in their first line; files without a line are left out."""
+    lines = spark.read.text(folder).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), "value",
     )
-    if not first:
-        return []
-    text = first[0][0].lstrip("\ufeff").rstrip("\r")
-    return [h.strip() for h in next(csv.reader([text]))]
+    first = lines.groupBy("file").agg(F.min_by("value", F.struct("block", "line")).alias("header"))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for row in first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect():
+        text = row["header"].lstrip("﻿").rstrip("\r")
+        groups.setdefault(tuple(h.strip() for h in next(csv.reader([text]), [])), []).extend(row["files"])
+    return groups
 
 
 def scan_price_csv(
-    spark: SparkSession, folder: str, headers: dict[str, str] | None = None
+    spark: SparkSession,
+    folder: str,
+    headers: dict[str, str] | None = None,
+    schema: T.StructType = PRICE_WEEKS_SCHEMA,
 ) -> DataFrame:
-    """Read every CSV file of ``folder`` as price_weeks rows.
+    """Read every CSV file of ``folder`` as rows of ``schema``.
 
-    ``headers`` maps header text to column names (default
+    ``headers`` maps header text to column names of ``schema`` (default
     :data:`PRICE_CSV_HEADERS`).  A header missing from the map is an error.
     """
     headers = headers or PRICE_CSV_HEADERS
-    names = _read_header(spark, folder)
-    types = {f.name: f.dataType for f in PRICE_WEEKS_SCHEMA.fields}
-    unknown = [h for h in names if h not in headers]
-    if unknown:
-        raise ValueError(f"unmapped CSV headers: {unknown}")
-    schema = T.StructType([T.StructField(headers[h], types[headers[h]]) for h in names])
-    df = (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("encoding", "UTF-8")
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("mode", "FAILFAST")
-        .csv(folder)
-    )
-    return df.select([F.col(f.name) for f in PRICE_WEEKS_SCHEMA.fields])
+    types = {f.name: f.dataType for f in schema.fields}
+    parts = []
+    for names, files in _files_by_header(spark, folder).items():
+        unknown = [h for h in names if h not in headers]
+        if unknown:
+            raise ValueError(f"unmapped CSV headers: {unknown}")
+        present = [headers[h] for h in names]
+        rows = (
+            spark.read.schema(T.StructType([T.StructField(c, types[c]) for c in present]))
+            .option("header", "true")
+            .option("enforceSchema", "true")
+            .option("encoding", "UTF-8")
+            .option("timestampFormat", TIMESTAMP_FORMAT)
+            .option("mode", "FAILFAST")
+            .csv(files)
+        )
+        parts.append(rows.select([
+            F.col(c) if c in present else F.lit(None).cast(kind).alias(c) for c, kind in types.items()
+        ]))
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)

@@ -1,25 +1,20 @@
 """Streaming access-log ingest and running reports.
 
-Lines arrive as Parquet files of delivered-line rows, in arrival order.  A
-replay repeats the whole row, ``received_at`` included, so replays are removed
-with ``dropDuplicatesWithinWatermark`` on ``line_id`` under a watermark on
-``received_at``: while a line's state is kept, its replays are dropped as
-duplicates, and once the watermark has passed, a replay (carrying the old
-arrival time) is behind the watermark and dropped as late.  State is bounded
-by the arrival allowance instead of growing with every line ever seen.  Event
-time plays no part in the de-duplication, so lines that are late in event
-time are still written and counted in their own hour.
-
-Sinks are exactly-once on restart: the ingest table is a file sink with its
-own commit log; running reports are update-mode aggregates whose changed rows
-are appended, with their batch id, to a change log by ``foreachBatch``; the
-current value of a key is its row from the latest batch, so a retried batch
-appends identical rows.  Nothing written is ever rewritten or removed.
+Lines arrive as Parquet files of delivered-line rows, in any order.  A replay
+repeats the whole row, ``received_at`` included.  Each job therefore keeps a
+ledger of the line ids it has taken, partitioned by arrival date, and a batch is
+compared with the dates it holds alone.  However late a line comes, it is taken
+once; no streaming state is kept and nothing expires.
+
+A batch writes its output below its own number.  If it is retried after a stop, it
+sees only what earlier batches took and writes a newer snapshot, which readers
+prefer.  Nothing written is changed or removed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,167 +24,204 @@ from spindle.functions import logs as L
 from spindle.operators import weblog as W
 from spindle.operators.ranking import top_k
 from spindle.sources import ACCESS_LINES_SCHEMA
+from spindle.workspace import latest_snapshot, subfolders, write_snapshot
 
-ARRIVAL_ALLOWANCE = "1 day"
+FILES_PER_BATCH = 1000
 
 
-def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Delivered lines, up to ``files_per_batch`` new files in each micro-batch."""
     return (
         spark.readStream.schema(ACCESS_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
 
 
-def distinct_line_stream(lines: DataFrame, allowance: str = ARRIVAL_ALLOWANCE) -> DataFrame:
-    """Parsed stream with replays removed across batches."""
-    deduped = lines.withWatermark("received_at", allowance).dropDuplicatesWithinWatermark(["line_id"])
-    return W.with_log_fields(deduped)
-
-
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+class BatchTable:
+    """Rows written by micro-batches, each batch in a folder of its own."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def write(self, rows: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
+        write_snapshot(rows, f"{self.path}/batch={batch_id}", partition_by)
+
+    def batches(self, spark: SparkSession, before: int | None = None) -> list[int]:
+        """Numbers of the batches written, those before ``before`` only."""
+        found = sorted(int(name.removeprefix("batch=")) for name in subfolders(spark, self.path) if name.startswith("batch="))
+        return [b for b in found if before is None or b < before]
+
+    def read(self, spark: SparkSession, batches: list[int]) -> DataFrame | None:
+        """All rows of these batches, or None when nothing complete is there."""
+        folders = [latest_snapshot(spark, f"{self.path}/batch={b}") for b in batches]
+        folders = [f for f in folders if f]
+        return spark.read.option("basePath", self.path).parquet(*folders) if folders else None
+
+
+def with_fresh_lines(
+    batch: DataFrame, batch_id: int, ledger: BatchTable, use: Callable[[DataFrame], None]
+) -> None:
+    """Call ``use`` with the lines of a batch that no earlier batch took, then enter them in the ledger."""
+    spark = batch.sparkSession
+    arrived = F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date"))
+    rows = batch.dropDuplicates(["line_id"]).withColumn("arrival_date", arrived)
+    known = ledger.read(spark, ledger.batches(spark, before=batch_id))
+    if known is not None:
+        dates = [r[0] for r in rows.select("arrival_date").distinct().collect()]
+        known = known.where(F.col("arrival_date").isin(dates)).select("line_id")
+        rows = rows.join(known, "line_id", "left_anti")
+    rows = rows.persist()
+    try:
+        use(rows.drop("arrival_date"))
+        ledger.write(rows.select("line_id", "arrival_date"), batch_id, ["arrival_date"])
+    finally:
+        rows.unpersist()
+
+
 def start_ingest(
     spark: SparkSession,
     source_dir: str,
     table_path: str,
     checkpoint_path: str,
-    allowance: str = ARRIVAL_ALLOWANCE,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
     """Append parsed, de-duplicated requests to a table partitioned by event date."""
-    rows = distinct_line_stream(line_stream(spark, source_dir), allowance).select(*W.INGEST_COLUMNS)
-    writer = (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("event_date")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint_path)
-    )
+    table, ledger = BatchTable(f"{table_path}/requests"), BatchTable(f"{table_path}/ledger")
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        with_fresh_lines(batch, batch_id, ledger, lambda lines: table.write(
+            W.with_log_fields(lines).select(*W.INGEST_COLUMNS).repartition("event_date", F.pmod("line_id", F.lit(8))),
+            batch_id, ["event_date"],
+        ))
+
+    lines = line_stream(spark, source_dir, files_per_batch)
+    writer = lines.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(take)
     return _trigger(writer, available_now, interval).start()
 
 
 def read_ingest_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*W.INGEST_COLUMNS)
+    """All requests taken so far."""
+    table = BatchTable(f"{table_path}/requests")
+    return table.read(spark, table.batches(spark)).select(*W.INGEST_COLUMNS)
 
 
-class ChangeTable:
-    """Current values of a running aggregate, kept as an append-only change log.
+@dataclass(frozen=True)
+class Measure:
+    """A running value: how rows give it, and how two of them combine."""
 
-    Each micro-batch of an update-mode aggregate carries the full current
-    value of every key it changed; those rows are appended with the batch id.
-    The current value of a key is its row from the latest batch, so a retried
-    batch appends identical rows and nothing written before is ever changed.
-    """
+    of_rows: Column
+    combine: Callable[[str], Column]
+
+
+class RunningTable:
+    """Totals per key.  Each batch writes the new totals; the latest batch holds the current ones."""
 
-    def __init__(self, path: str, keys: Sequence[str]):
-        self.path = path
-        self.keys = list(keys)
+    def __init__(self, path: str, keys: Sequence[str], measures: dict[str, Measure]):
+        self.totals, self.ledger = BatchTable(f"{path}/totals"), BatchTable(f"{path}/ledger")
+        self.keys, self.measures = list(keys), measures
 
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(self.path)
+    def add(self, lines: DataFrame, batch_id: int) -> None:
+        """Add new lines to the totals of the batch before."""
+        spark = lines.sparkSession
+        columns = [*self.keys, *self.measures]
+        new = lines.groupBy(*self.keys).agg(*(m.of_rows.alias(name) for name, m in self.measures.items()))
+        before = self.totals.read(spark, self.totals.batches(spark, before=batch_id)[-1:])
+        if before is not None:
+            new = new.select(*columns).union(before.select(*columns))
+            new = new.groupBy(*self.keys).agg(*(m.combine(name).alias(name) for name, m in self.measures.items()))
+        self.totals.write(new, batch_id)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        changes = spark.read.parquet(self.path)
-        values = [c for c in changes.columns if c not in (*self.keys, "_batch")]
-        keys = self.keys or [F.lit(0).alias("_all")]
-        latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
-        return latest.select(*self.keys, "_v.*")
+        return self.totals.read(spark, self.totals.batches(spark)[-1:]).select(*self.keys, *self.measures)
 
 
 def start_running_aggregate(
     spark: SparkSession,
     source_dir: str,
-    keys: Sequence[Column | str],
-    measures: Sequence[Column],
-    table: ChangeTable,
+    table: RunningTable,
     checkpoint_path: str,
-    allowance: str = ARRIVAL_ALLOWANCE,
     where: Column | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Keep ``measures`` per ``keys`` as streaming state; write changed keys each batch."""
-    rows = distinct_line_stream(line_stream(spark, source_dir), allowance)
-    if where is not None:
-        rows = rows.where(where)
-    agg = rows.groupBy(*keys).agg(*measures) if keys else rows.groupBy().agg(*measures)
-    writer = (
-        agg.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(table.append)
-    )
+    """Keep the measures of ``table`` over all distinct lines that fit ``where``."""
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        def add(lines: DataFrame) -> None:
+            rows = W.with_log_fields(lines).withColumn("hour", L.utc_hour(F.col("event_time")))
+            table.add(rows if where is None else rows.where(where), batch_id)
+
+        with_fresh_lines(batch, batch_id, table.ledger, add)
+
+    lines = line_stream(spark, source_dir, files_per_batch)
+    writer = lines.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(take)
     return _trigger(writer, available_now, interval).start()
 
 
-def status_count_measures() -> list[Column]:
-    return [F.count(F.lit(1)).alias("requests")]
+def _count(condition: Column | None = None) -> Measure:
+    return Measure(F.count(F.lit(1)) if condition is None else F.count_if(condition), F.sum)
 
 
-def start_status_counts(spark, source_dir, table_path, checkpoint_path, **kw) -> tuple[StreamingQuery, ChangeTable]:
-    table = ChangeTable(table_path, ["status"])
-    q = start_running_aggregate(spark, source_dir, ["status"], status_count_measures(), table, checkpoint_path, **kw)
-    return q, table
+def _total_bytes() -> Measure:
+    # wider than bigint, so that no sum of sizes stops the stream
+    return Measure(F.sum(F.col("bytes").cast("decimal(38,0)")), lambda name: F.sum(name).cast("decimal(38,0)"))
 
 
-def status_counts(spark: SparkSession, table: ChangeTable) -> DataFrame:
+def start_status_counts(spark, source_dir, table_path, checkpoint_path, **kw) -> tuple[StreamingQuery, RunningTable]:
+    table = RunningTable(table_path, ["status"], {"requests": _count()})
+    return start_running_aggregate(spark, source_dir, table, checkpoint_path, **kw), table
+
+
+def status_counts(spark: SparkSession, table: RunningTable) -> DataFrame:
     return table.current(spark).select("status", "requests")
 
 
-def start_hourly_traffic(spark, source_dir, table_path, checkpoint_path, **kw) -> tuple[StreamingQuery, ChangeTable]:
-    table = ChangeTable(table_path, ["hour"])
-    hour = L.utc_hour(F.col("event_time")).alias("hour")
-    q = start_running_aggregate(
-        spark, source_dir, [hour], W.traffic_measures(), table, checkpoint_path, **kw
-    )
-    return q, table
+def start_hourly_traffic(spark, source_dir, table_path, checkpoint_path, **kw) -> tuple[StreamingQuery, RunningTable]:
+    table = RunningTable(table_path, ["hour"], {
+        "requests": _count(), "bytes": _total_bytes(),
+        "errors": _count(F.col("status") != 200), "not_found": _count(F.col("status") == 404),
+    })
+    return start_running_aggregate(spark, source_dir, table, checkpoint_path, **kw), table
 
 
-def hourly_traffic(spark: SparkSession, table: ChangeTable) -> DataFrame:
-    return table.current(spark).select("hour", "requests", "bytes", "errors", "not_found")
+def hourly_traffic(spark: SparkSession, table: RunningTable) -> DataFrame:
+    return table.current(spark).select(
+        "hour", "requests", F.col("bytes").try_cast("bigint").alias("bytes"), "errors", "not_found"
+    )
 
 
 def start_not_found_path_counts(
     spark, source_dir, table_path, checkpoint_path, status: int = 404, **kw
-) -> tuple[StreamingQuery, ChangeTable]:
-    table = ChangeTable(table_path, ["path"])
-    q = start_running_aggregate(
-        spark,
-        source_dir,
-        ["path"],
-        [F.count(F.lit(1)).alias("not_found")],
-        table,
-        checkpoint_path,
-        where=F.col("status") == status,
-        **kw,
-    )
-    return q, table
+) -> tuple[StreamingQuery, RunningTable]:
+    table = RunningTable(table_path, ["path"], {"not_found": _count()})
+    where = F.col("status") == status
+    return start_running_aggregate(spark, source_dir, table, checkpoint_path, where=where, **kw), table
 
 
-def top_not_found_paths(spark: SparkSession, table: ChangeTable, limit: int = 20) -> DataFrame:
+def top_not_found_paths(spark: SparkSession, table: RunningTable, limit: int = 20) -> DataFrame:
     counts = table.current(spark).select("path", "not_found")
     return top_k(counts, limit, F.col("not_found").desc(), F.col("path").asc())
 
 
-def start_content_size_stats(spark, source_dir, table_path, checkpoint_path, **kw) -> tuple[StreamingQuery, ChangeTable]:
-    table = ChangeTable(table_path, [])
-    measures = [
-        F.min("bytes").alias("min_bytes"),
-        F.max("bytes").alias("max_bytes"),
-        F.sum("bytes").alias("sum_bytes"),
-        F.count(F.lit(1)).alias("lines"),
-    ]
-    q = start_running_aggregate(spark, source_dir, [], measures, table, checkpoint_path, **kw)
-    return q, table
+def start_content_size_stats(spark, source_dir, table_path, checkpoint_path, **kw) -> tuple[StreamingQuery, RunningTable]:
+    table = RunningTable(table_path, [], {
+        "min_bytes": Measure(F.min("bytes"), F.min), "max_bytes": Measure(F.max("bytes"), F.max),
+        "sum_bytes": _total_bytes(), "lines": _count(),
+    })
+    return start_running_aggregate(spark, source_dir, table, checkpoint_path, **kw), table
 
 
-def content_size_stats(spark: SparkSession, table: ChangeTable) -> DataFrame:
-    return table.current(spark).select(
-        "min_bytes", "max_bytes", (F.col("sum_bytes") / F.col("lines")).alias("avg_bytes")
-    )
+def content_size_stats(spark: SparkSession, table: RunningTable) -> DataFrame:
+    average = F.col("sum_bytes").cast("double") / F.col("lines")
+    return table.current(spark).select("min_bytes", "max_bytes", average.alias("avg_bytes"))
 
 
 def start_hourly_traffic_watermark(
@@ -198,6 +230,7 @@ def start_hourly_traffic_watermark(
     table_path: str,
     checkpoint_path: str,
     lateness: str = "2 hours",
+    files_per_batch: int = 1,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
@@ -210,7 +243,7 @@ def start_hourly_traffic_watermark(
     line is never dropped while its hour is still open.  Lines without an
     event time are not counted.
     """
-    lines = line_stream(spark, source_dir)
+    lines = line_stream(spark, source_dir, files_per_batch)
     parsed = lines.withColumn("event_time", L.event_time(L.time_text(F.col("line"))))
     rows = (
         parsed.where(F.col("event_time").isNotNull())

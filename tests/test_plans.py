@@ -22,9 +22,9 @@ def test_penultimate_limits_each_host_before_the_shuffle(spark, sf001):
 
 
 def test_first_k_reports_ship_bounded_candidates(spark, sf001):
-    for df in [weblog.log_preview(spark, sf001), weblog.distinct_not_found_paths(spark, sf001),
-               weblog.parse_failure_samples(spark, sf001)]:
+    for df in [weblog.log_preview(spark, sf001), weblog.parse_failure_samples(spark, sf001)]:
         assert "MapInPandas" in _plan(df)
+    assert "TakeOrderedAndProject" in _plan(weblog.distinct_not_found_paths(spark, sf001))
 
 
 def test_price_chain_shuffles_twice(spark, sf001):

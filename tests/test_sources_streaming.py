@@ -107,3 +107,28 @@ def test_watermark_closes_hours_and_drops_late_lines(spark, tmp_path):
     got = {r["hour"].hour: r["requests"] for r in spark.read.parquet(out).collect()}
     assert got.get(1) == 2 and got.get(2) == 1
     assert set(got) <= {1, 2, 6, 9, 13}
+
+
+def test_lines_far_out_of_order_are_taken_once(spark, tmp_path):
+    src, table, ck = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ck")
+
+    def row(i, day):
+        return (i, "/f", i, LINE.format(i, 1, i, 200), datetime.datetime(2026, 3, day, 5))
+
+    # Line 4 arrived days before the newest line, and line 1 is replayed in a later batch.
+    for rows in ([row(1, 9), row(2, 9)], [row(3, 10), row(1, 9)], [row(4, 2), row(3, 10)]):
+        _write_batches(spark, src, [rows])
+        S.start_ingest(spark, src, table, ck).awaitTermination()
+        query, counts = S.start_status_counts(spark, src, str(tmp_path / "sc"), str(tmp_path / "sck"))
+        query.awaitTermination()
+    assert sorted(r["line_id"] for r in S.read_ingest_table(spark, table).collect()) == [1, 2, 3, 4]
+    assert [tuple(r) for r in S.status_counts(spark, counts).collect()] == [(200, 4)]
+
+
+def test_price_csv_files_with_their_own_columns(spark, tmp_path):
+    from spindle.sources.price_csv import scan_price_csv
+
+    (tmp_path / "a.csv").write_text("Week (d/m/yyyy),Unleaded 95 (€/1000L) (I),Automotive Diesel (€/1000L) (I)\n6/1/2020,1.0,2.0\n")
+    (tmp_path / "b.csv").write_text("Automotive Diesel (€/1000L) (I),Week (d/m/yyyy),Unleaded 95 (€/1000L) (I)\n4.0,13/1/2020,3.0\n")
+    rows = scan_price_csv(spark, str(tmp_path)).select("week", "unleaded_95", "automotive_diesel", "market").collect()
+    assert sorted(map(tuple, rows)) == [("13/1/2020", 3.0, 4.0, None), ("6/1/2020", 1.0, 2.0, None)]

@@ -169,7 +169,7 @@ def test_ingest_rerun_gives_same_table(spark, sf001, tmp_path):
 
 @pytest.mark.parametrize("name", ["collapse_repeated_paths", "host_sessions"])
 def test_busy_hosts_get_narrow_chunks(spark, sf001, monkeypatch, name):
-    monkeypatch.setattr(weblog, "CHUNK_TARGET_LINES", 1)
+    monkeypatch.setattr(weblog, "SEQUENCE_CHUNK_SECONDS", 1)
     rows = W.distinct_lines(weblog.read_access_lines(spark, sf001), ["host", "event_time"]).where(
         "event_time is not null"
     )
