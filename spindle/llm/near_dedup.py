@@ -8,17 +8,19 @@ the signature share a bucket.
 
 Equal sets are one class from the start.  In a bucket every class is first compared
 with the least one, which joins groups of any size with one pair per class.  What is
-still apart in a bucket is then compared across components.  Only pairs whose full
-sets are similar enough become links.
+still apart in a bucket is then compared across components.  A pair first compares
+sketches of a fixed size; only pairs that pass compare their full sets, and only sets
+that are similar enough become links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindle.llm.components import components
@@ -31,6 +33,14 @@ SIMILAR = 75
 #: Slots of a signature (a power of two) and slots in a band: two texts with a similarity of 0.75 miss
 #: each other in all bands once in 200,000 times.
 SLOTS, BAND = 128, 4
+#: A sketch holds the lowest bits of each slot, and a bitmap of the set with one bit per hashed shingle.
+SLOT_BITS, MAP_BITS = 4, 1024
+#: Slots that may differ between two sketches: more do once in a million times at a similarity of 0.75.
+MAY_DIFFER = 54
+#: Rows that meet the same row in one task; beyond that the row is sent to several tasks.
+BLOCK_ROWS = 200
+#: Rows of a bucket in a block; each block meets all rows outside of the bucket's main component.
+BUCKET_ROWS = 2000
 
 _LOWERED = np.arange(256, dtype=np.uint8)
 _LOWERED[65:91] += 32
@@ -75,6 +85,45 @@ def signatures(hashes: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
     return least
 
 
+def sketches(hashes: np.ndarray, doc: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Rows of 64-bit words: the lowest bit of all slots, the next bits in turn, then the bitmap of the set."""
+    planes = [(least >> np.uint32(i)) & np.uint32(1) > 0 for i in range(SLOT_BITS)]
+    bitmap = np.zeros((len(least), MAP_BITS), bool)
+    bitmap[doc, (hashes >> np.uint64(20)).astype(np.int64) % MAP_BITS] = True
+    return np.ascontiguousarray(np.packbits(np.concatenate([*planes, bitmap], axis=1), axis=1)).view(np.int64)
+
+
+def _may_be_similar(n1: Column, sketch1: Column, n2: Column, sketch2: Column) -> Column:
+    """Whether the sizes of two sets and their sketches allow the similarity.
+
+    A bit that only one bitmap has stands for at least one shingle that only this set has, which
+    bounds what the two can share.
+    """
+    def total(counts: list[Column]) -> Column:
+        return reduce(Column.__add__, counts)
+
+    step, slots = SLOTS // 64, SLOTS // 64 * SLOT_BITS
+    differ = total([
+        F.bit_count(reduce(Column.bitwiseOR, (sketch1[i].bitwiseXOR(sketch2[i]) for i in range(w, slots, step))))
+        for w in range(step)
+    ])
+    maps = range(slots, slots + MAP_BITS // 64)
+    own1, own2 = (
+        total([F.bit_count(x[i].bitwiseAND(F.bitwise_not(y[i]))) for i in maps]) for x, y in ((sketch1, sketch2), (sketch2, sketch1))
+    )
+    # shared / (n1 + n2 - shared) >= SIMILAR / 100, for the most that either set can share
+    enough = SIMILAR * (n1 + n2)
+    return (
+        (100 * F.least(n1, n2) >= SIMILAR * F.greatest(n1, n2)) & (differ <= MAY_DIFFER)
+        & ((100 + SIMILAR) * (n1 - own1) >= enough) & ((100 + SIMILAR) * (n2 - own2) >= enough)
+    )
+
+
+def _lists(values: np.ndarray) -> pa.ListArray:
+    """Each row of a table of 64-bit integers as a list."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]), pa.array(values.ravel()))
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"]):
@@ -82,17 +131,15 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size = np.bincount(doc, minlength=part.n)
             total = np.zeros(part.n, np.uint64)
             np.add.at(total, doc, mix(hashes ^ np.uint64(0x5851F42D4C957F2D)))
-            slots = signatures(hashes, doc, part.n).reshape(part.n, -1, BAND).astype(np.uint64)
+            least = signatures(hashes, doc, part.n)
+            slots = least.reshape(part.n, -1, BAND).astype(np.uint64)
             key = np.broadcast_to(np.arange(slots.shape[1], dtype=np.uint64), slots.shape[:2])
             for i in range(BAND):
                 key = mix(key * np.uint64(0x9E3779B97F4A7C15) + slots[:, :, i])
-            bands = pa.ListArray.from_arrays(
-                pa.array(np.arange(part.n + 1, dtype=np.int32) * key.shape[1]), pa.array(signed(np.ascontiguousarray(key)).ravel())
-            )
             yield pa.RecordBatch.from_arrays(
                 [batch["row"].slice(part.first, part.n), batch["doc_id"].slice(part.first, part.n),
-                 pa.array(size), pa.array(signed(total)), bands],
-                ["row", "doc_id", "n_shingles", "set_hash", "bands"],
+                 pa.array(size), pa.array(signed(total)), _lists(signed(np.ascontiguousarray(key))), _lists(sketches(hashes, doc, least))],
+                ["row", "doc_id", "n_shingles", "set_hash", "bands", "sketch"],
             )
 
 
@@ -114,34 +161,61 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([some["a"], some["b"]], ["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
 
+def _with_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` with the other columns of ``rows`` for each, as in ``text_a`` and ``text_b``.
+
+    A row in very many pairs goes to several tasks, each with a share of its pairs.
+    """
+    full = pairs
+    for x in ("b", "a"):
+        crowded = pairs.groupBy(F.col(x).alias("crowd")).count().where(F.col("count") > BLOCK_ROWS).select(
+            "crowd", F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks")
+        )
+        blocks = F.coalesce("blocks", F.lit(1))
+        side = rows.join(crowded, F.col("row") == F.col("crowd"), "left").select(
+            F.col("row").alias("r"), *(F.col(c).alias(f"{c}_{x}") for c in rows.columns if c != "row"),
+            F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block")
+        )
+        dealt = full.join(crowded, F.col(x) == F.col("crowd"), "left").withColumn(
+            "share", F.pmod(F.xxhash64("a", "b"), blocks)
+        ).drop("crowd", "blocks")
+        full = dealt.join(side, (F.col(x) == F.col("r")) & (F.col("share") == F.col("block"))).drop("r", "share", "block")
+    return full
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
     pairs = settled(pairs, "near")
     rows = pairs.select(F.col("a").alias("r")).union(pairs.select("b")).distinct()
     needed = settled(texts.join(rows, F.col("row") == F.col("r"), "left_semi"), "near")
-    a, b = (needed.select(F.col("row").alias(f"row_{x}"), F.col("text").alias(f"text_{x}")) for x in "ab")
-    full = pairs.join(b, F.col("b") == F.col("row_b")).join(a, F.col("a") == F.col("row_a"))
-    return settled(full.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long"), "near")
+    full = _with_both(pairs, needed).select("a", "b", "text_a", "text_b")
+    return settled(full.mapInArrow(_similar, "a long, b long"), "near")
 
 
-def _apart(buckets: DataFrame, joined: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no component, with sizes that allow the similarity.
+def _apart(buckets: DataFrame, joined: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs that share a bucket but no component and may be similar.
 
-    In each bucket the largest component is only met by what lies outside of it.
+    In each bucket the largest component is only met by what lies outside of it.  Large buckets are
+    compared in blocks, each with all that lies outside.
     """
-    placed = buckets.join(joined, F.col("row") == F.col("node"), "left").select(
-        "band", "row", "n_shingles", F.coalesce("component", "row").alias("c")
+    placed = settled(
+        buckets.join(joined, F.col("row") == F.col("node"), "left").select("band", "row", F.coalesce("component", "row").alias("c")), "near"
     )
     counts = placed.groupBy("band", "c").count().groupBy("band").agg(
-        F.max(F.struct("count", "c")).alias("most"), F.count("*").alias("parts")
-    ).where("parts > 1").select(F.col("band").alias("k"), F.col("most.c").alias("main"))
-    split = placed.join(counts, F.col("band") == F.col("k"))
+        F.max(F.struct("count", "c")).alias("most"), F.count("*").alias("parts"), F.sum("count").alias("n")
+    ).where("parts > 1").select(
+        F.col("band").alias("k"), F.col("most.c").alias("main"), F.ceil(F.col("n") / BUCKET_ROWS).alias("blocks")
+    )
+    split = placed.join(counts, F.col("band") == F.col("k")).drop("k")
+    split = settled(split.join(known.withColumnRenamed("row", "r"), F.col("row") == F.col("r")).drop("r"), "near")
     outside = split.where("c != main").select(
-        F.col("band").alias("k2"), F.col("row").alias("b"), F.col("n_shingles").alias("n2"), F.col("c").alias("c2")
+        F.col("band").alias("k2"), F.col("row").alias("b"), F.col("n_shingles").alias("n2"), F.col("sketch").alias("sketch2"),
+        F.col("c").alias("c2"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block2")
     )
-    pairs = split.join(outside, F.col("band") == F.col("k2")).where(
+    block = F.pmod(F.xxhash64("row"), F.col("blocks"))
+    pairs = split.withColumn("block", block).join(outside, (F.col("band") == F.col("k2")) & (F.col("block") == F.col("block2"))).where(
         (F.col("c") != F.col("c2")) & ((F.col("c") == F.col("main")) | (F.col("row") < F.col("b")))
-        & (100 * F.least("n_shingles", "n2") >= SIMILAR * F.greatest("n_shingles", "n2"))
+        & _may_be_similar(F.col("n_shingles"), F.col("sketch"), F.col("n2"), F.col("sketch2"))
     )
     return pairs.select(F.least("row", "b").alias("a"), F.greatest("row", "b").alias("b")).distinct()
 
@@ -167,23 +241,22 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 def _grouped(rows: DataFrame) -> DataFrame:
     kind = rows.schema["doc_id"].dataType.simpleString()
     signed_rows = settled(
-        rows.select("row", "doc_id", "text").mapInArrow(_sign, f"row long, doc_id {kind}, n_shingles long, set_hash long, bands array<long>"), "near"
+        rows.select("row", "doc_id", "text").mapInArrow(_sign, f"row long, doc_id {kind}, n_shingles long, set_hash long, bands array<long>, sketch array<long>"), "near"
     )
     full = signed_rows.where("n_shingles > 0")
     classes = full.groupBy("set_hash", "n_shingles").agg(F.min("row").alias("least"))
-    buckets = settled(
-        full.join(classes.select("least"), F.col("row") == F.col("least"), "left_semi")
-        .select("row", "n_shingles", F.explode("bands").alias("band")), "near"
-    )
+    least = settled(full.join(classes.select("least"), F.col("row") == F.col("least"), "left_semi").drop("doc_id", "set_hash", "least"), "near")
+    buckets = least.select("row", F.explode("bands").alias("band"))
     centres = buckets.groupBy("band").agg(F.min("row").alias("a"), F.count("*").alias("n")).where("n > 1")
-    stars = (
-        buckets.join(centres.withColumnRenamed("band", "k"), F.col("band") == F.col("k")).where("row != a")
-        .select("a", F.col("row").alias("b")).distinct()
-    )
+    shared = settled(buckets.join(centres.select(F.col("band").alias("k"), "a"), F.col("band") == F.col("k")).drop("k"), "near")
+    known = least.select("row", "n_shingles", "sketch")
+    stars = _with_both(settled(shared.where("row != a").select("a", F.col("row").alias("b")).distinct(), "near"), known).where(
+        _may_be_similar(F.col("n_shingles_a"), F.col("sketch_a"), F.col("n_shingles_b"), F.col("sketch_b"))
+    ).select("a", "b")
     texts = rows.select("row", "text")
     links = _confirmed(stars, texts)
     joined = components(links)
-    links = links.union(_confirmed(_apart(buckets, joined), texts))
+    links = links.union(_confirmed(_apart(shared.drop("a"), joined, known), texts))
     joined = components(links)
 
     named = signed_rows.select(F.col("row").alias("first"), F.col("doc_id").alias("component_id"))
@@ -192,7 +265,7 @@ def _grouped(rows: DataFrame) -> DataFrame:
         .select("set_hash", F.col("n_shingles").alias("size"), F.coalesce("component", "least").alias("owner"))
         .withColumnRenamed("set_hash", "hash")
     )
-    grouped = signed_rows.drop("bands").join(
+    grouped = signed_rows.drop("bands", "sketch").join(
         owner, (F.col("set_hash") == F.col("hash")) & (F.col("n_shingles") == F.col("size")), "left"
     ).withColumn("owner", F.when(F.col("n_shingles") > 0, F.col("owner")).otherwise(F.col("row")))
     return grouped.join(named, F.col("owner") == F.col("first")).select(
