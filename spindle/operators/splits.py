@@ -68,10 +68,24 @@ def shuffled_rank(df: DataFrame, group: Sequence[str], keys: Sequence[str], seed
 
 
 def holdout_split(
-    df: DataFrame, group: Sequence[str], keys: Sequence[str], test_fraction: float = 0.2, seed: int = 42
+    df: DataFrame,
+    group: Sequence[str],
+    keys: Sequence[str],
+    test_fraction: float = 0.2,
+    seed: int = 42,
+    shuffle: bool = True,
 ) -> DataFrame:
-    """Exactly ceil(test_fraction * n) rows of each group are 'test', the rest 'train'."""
-    ranked = shuffled_rank(df, group, keys, seed)
+    """Exactly ceil(test_fraction * n) rows of each group are 'test', the rest 'train'.
+
+    Without ``shuffle`` the test rows are the last ones in the order of ``keys``, so that
+    overlapping windows of a series don't mix across the split.
+    """
+    if shuffle:
+        ranked = shuffled_rank(df, group, keys, seed)
+    else:
+        last_first = Window.partitionBy(*group).orderBy(*[F.col(c).desc() for c in keys])
+        size = F.count(F.lit(1)).over(Window.partitionBy(*group))
+        ranked = df.withColumns({"_rank": F.row_number().over(last_first), "_size": size})
     n_test = F.ceil(_times(F.col("_size"), test_fraction))
     return ranked.withColumn(
         "split", F.when(F.col("_rank") <= n_test, "test").otherwise("train")

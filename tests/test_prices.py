@@ -91,6 +91,15 @@ def test_window_split_sizes(spark):
     }
 
 
+def test_unshuffled_holdout_takes_the_last_rows(spark):
+    df = spark.createDataFrame([("A", k) for k in range(11)] + [("B", k) for k in range(3)], "market string, week int")
+    out = SP.holdout_split(df, ["market"], ["week"], shuffle=False)
+    assert {tuple(r) for r in out.where("split = 'test'").select("market", "week").collect()} == {
+        ("A", 8), ("A", 9), ("A", 10), ("B", 2)
+    }
+    assert out.where("split = 'train'").count() == 10
+
+
 def test_week_gaps_with_missing_weeks(spark):
     base = datetime.date(2020, 1, 6)
     weeks = [0, 1, 4, 5, 9]
