@@ -71,7 +71,11 @@ def test_later_byte_copies(docs, texts):
     assert {r[0]: (*r[1:4], bytes(r[4])) for r in found} == expected
 
 
-def test_near_duplicates(docs, texts):
+@pytest.mark.parametrize("rows_together", [None, 4])
+def test_near_duplicates(docs, texts, monkeypatch, rows_together):
+    if rows_together:  # nearly every group is then dealt to several tasks
+        monkeypatch.setattr(near_dedup, "BLOCK_ROWS", rows_together)
+        monkeypatch.setattr(near_dedup, "BUCKET_ROWS", rows_together)
     sets = {}
     for doc, text in texts.items():
         w = re.findall(r"[^\x20\x09-\x0D]+", _lower(text))
