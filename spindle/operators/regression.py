@@ -5,8 +5,9 @@ linear model the gradient is ``X'Xw - X'y`` and the squared error is
 ``w'X'Xw - 2w'X'y + y'y``, so one distributed pass that sums ``n, X'X, X'y,
 y'y`` (NumPy on each Arrow batch inside the tasks, then a Spark aggregate over
 the per-task partial sums) drives every iteration with the same iterates as a
-pass per step.  The closed-form ridge model, its cross-validation and the
-elastic-net pipeline use ``pyspark.ml``.
+pass per step.  The cross-validated ridge search solves every fit from such sums
+per fold.  The closed-form ridge model and the elastic-net pipeline use
+``pyspark.ml``.
 """
 
 from __future__ import annotations
@@ -16,12 +17,10 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import PolynomialExpansion
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.ml.stat import Summarizer
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,15 +143,39 @@ def moments(points: DataFrame, features: str = "features", label: str = "label")
     partial = points.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y")).mapInArrow(
         _partition_moments, _MOMENT_SCHEMA
     )
-    packed = partial.select(
-        array_to_vector(
-            F.concat(F.array("n"), F.col("sx"), F.array("sy"), F.col("xtx"), F.col("xty"), F.array("yty"))
-        ).alias("v")
-    )
-    total = packed.agg(Summarizer.sum(F.col("v")).alias("v"), F.count(F.lit(1)).alias("parts")).first()
+    total = partial.agg(_packed_sum().alias("v"), F.count(F.lit(1)).alias("parts")).first()
     if not total["parts"]:
         raise ValueError("no points")
-    v = total["v"].toArray()
+    return _unpack(total["v"].toArray())
+
+
+def _fold_moments(batches):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    for batch in batches:
+        for fold in pc.unique(batch["fold"]):
+            rows = batch.filter(pc.equal(batch["fold"], fold)).select(["x", "y"])
+            for part in _partition_moments([rows]):
+                yield pa.RecordBatch.from_arrays([pa.array([fold.as_py()], pa.int32()), *part.columns], ["fold", *part.schema.names])
+
+
+def moments_by_fold(points: DataFrame) -> list[Moments]:
+    """The moments of each ``fold`` that has points, by fold number, in one pass."""
+    partial = points.select(
+        F.col("features").alias("x"), F.col("label").cast("double").alias("y"), F.col("fold").cast("int").alias("fold")
+    ).mapInArrow(_fold_moments, f"fold int, {_MOMENT_SCHEMA}")
+    sums = partial.groupBy("fold").agg(_packed_sum().alias("v")).collect()
+    return [_unpack(r["v"].toArray()) for r in sorted(sums, key=lambda r: r["fold"])]
+
+
+def _packed_sum() -> Column:
+    """Sum of all moments, packed into one vector."""
+    packed = F.concat(F.array("n"), F.col("sx"), F.array("sy"), F.col("xtx"), F.col("xty"), F.array("yty"))
+    return Summarizer.sum(array_to_vector(packed))
+
+
+def _unpack(v: np.ndarray) -> Moments:
     # len(v) = 1 + d + 1 + d*d + d + 1
     d = int(round((-2 + np.sqrt(4 + 4 * (v.size - 3))) / 2))
     o = 0
@@ -294,24 +317,51 @@ def cross_validate_ridge(
     folds: int = 3,
     fold_seed: int = 7,
 ) -> SearchResult:
-    """k-fold search over ``regParam`` with reproducible hash folds, then refit on all rows."""
-    data = fold_column(with_vector(train), folds, fold_seed)
-    lr = ridge_estimator()
-    grid = ParamGridBuilder().addGrid(lr.regParam, [float(r) for r in reg_params]).build()
-    evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
-    cv = CrossValidator(
-        estimator=lr,
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=len(reg_params),
-    )
-    model = cv.fit(data)
-    params = [float(pm[lr.regParam]) for pm in grid]
-    metrics = [float(v) for v in model.avgMetrics]
+    """k-fold search over ``regParam`` with reproducible hash folds, then refit on all rows.
+
+    One pass sums the moments of each fold; they give the weights of every fit and its error on the
+    fold left out.  ``avg_rmse`` is the mean over folds; the smaller parameter wins a tie.
+    """
+    parts = moments_by_fold(fold_column(train, folds, fold_seed))
+    if len(parts) < 2:
+        raise ValueError("points in two folds at least are needed")
+    params = [float(r) for r in reg_params]
+    metrics = []
+    for reg in params:
+        errors = []
+        for i, held_out in enumerate(parts):
+            weights, intercept = ridge_from_moments(parts[:i] + parts[i + 1 :], reg)
+            errors.append(rmse_from_moments(held_out, weights, intercept))
+        metrics.append(float(np.mean(errors)))
     best = min(range(len(params)), key=lambda i: (metrics[i], params[i]))
-    return SearchResult(params, metrics, params[best], metrics[best], model.bestModel)
+    return SearchResult(params, metrics, params[best], metrics[best], fit_ridge(train, params[best]))
+
+
+def ridge_from_moments(parts: Sequence[Moments], reg_param: float) -> tuple[np.ndarray, float]:
+    """Weights and intercept of the same ridge model as :func:`fit_ridge`, over the points of all ``parts``.
+
+    The penalty applies to standardized features and label.  Constant features get weight 0.
+    """
+    n = sum(m.n for m in parts)
+    mean_x, mean_y = sum(m.sx for m in parts) / n, sum(m.sy for m in parts) / n
+    cov = sum(m.xtx for m in parts) / n - np.outer(mean_x, mean_x)
+    cov_y = sum(m.xty for m in parts) / n - mean_x * mean_y
+    std_y = np.sqrt(max(sum(m.yty for m in parts) / n - mean_y**2, 0.0))
+    std_x = np.sqrt(np.maximum(np.diag(cov), 0.0))
+    weights = np.zeros(len(mean_x))
+    varies = std_x > 1e-9 * np.maximum(np.abs(mean_x), 1e-300)
+    if std_y > 0 and varies.any():
+        scale = std_x[varies]
+        system = cov[np.ix_(varies, varies)] / np.outer(scale, scale) + reg_param / std_y * np.eye(len(scale))
+        weights[varies] = np.linalg.lstsq(system, cov_y[varies] / (scale * std_y), rcond=None)[0] * std_y / scale
+    return weights, float(mean_y - weights @ mean_x)
+
+
+def rmse_from_moments(m: Moments, weights: np.ndarray, intercept: float) -> float:
+    """Root mean squared error of a linear model over the points that ``m`` sums."""
+    squares = weights @ m.xtx @ weights + m.n * intercept**2 + m.yty
+    mixed = intercept * (weights @ m.sx) - weights @ m.xty - intercept * m.sy
+    return float(np.sqrt(max(squares + 2 * mixed, 0.0) / m.n))
 
 
 def search_table(spark: SparkSession, result: SearchResult) -> DataFrame:
@@ -359,7 +409,3 @@ def mean_baseline(split_points: DataFrame, train_split: str = "train") -> DataFr
 
 def rmse_by_split(scored: DataFrame) -> DataFrame:
     return scored.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), rmse(scored).alias("rmse"))
-
-
-def vector_column_to_array(df: DataFrame, column: str) -> DataFrame:
-    return df.withColumn(column, vector_to_array(F.col(column)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same
 from spindle.operators import points as P
 from spindle.operators import regression as R
-from spindle.operators.splits import weighted_split
+from spindle.operators.splits import fold_column, weighted_split
 from spindle.plans import regression, regression_sql
 from spindle.sources import POINT_LINES_SCHEMA
 
@@ -172,3 +172,27 @@ def test_song_year_report_laws(spark, sf001):
     assert sum(rows[("split", s, "rows")] for s in ["train", "validation", "test"]) == rows[("profile", None, "points")]
     assert rows[("ridge", "train", "rmse")] <= rows[("baseline", "train", "rmse")]
     assert all(v >= 0 for k, v in rows.items() if k[2] == "rmse")
+
+
+def test_cross_validation_matches_a_fit_per_fold(spark):
+    rng = np.random.default_rng(11)
+    x = np.column_stack([rng.normal(size=(300, 3)) * [1, 5, 0.1], np.full(300, 2.0)])  # the last feature is constant
+    y = x @ [3, -1, 20, 0] + 7 + rng.normal(size=300)
+    rows = [(i, float(b), a.tolist()) for i, (a, b) in enumerate(zip(x, y))]
+    points = spark.createDataFrame(rows, "row_id bigint, label double, features array<double>")
+    folded = fold_column(points, 3, 7).toPandas().sort_values("row_id")
+    fold = folded["fold"].to_numpy()
+
+    found = R.cross_validate_ridge(points, (1e-10, 2.0), folds=3, fold_seed=7)
+
+    plain, penalized = [], []
+    for f in range(3):
+        fit, out = fold != f, fold == f
+        a = np.column_stack([x[:, :3], np.ones(300)])
+        w = np.linalg.lstsq(a[fit], y[fit], rcond=None)[0]
+        plain.append(np.sqrt(np.mean((a[out] @ w - y[out]) ** 2)))
+        model = R.fit_ridge(fold_column(points, 3, 7).where(f"fold != {f}"), 2.0)
+        guess = x[out] @ model.coefficients.toArray() + model.intercept
+        penalized.append(np.sqrt(np.mean((guess - y[out]) ** 2)))
+    assert np.allclose(found.avg_rmse, [np.mean(plain), np.mean(penalized)], rtol=1e-6)
+    assert found.best_reg_param == 1e-10
