@@ -307,7 +307,7 @@ def host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("event_time").alias("start_time"),
         F.max("event_time").alias("end_time"),
         F.count(F.lit(1)).alias("requests"),
-        F.sum("bytes").cast("bigint").alias("bytes"),
+        W.total_bytes().alias("bytes"),
     )
     return sessions.withColumn(
         "duration_seconds", (F.unix_seconds("end_time") - F.unix_seconds("start_time")).cast("bigint")

@@ -192,3 +192,14 @@ def test_smallest_distinct_with_a_hot_group_of_copies(spark):
     assert got == want
     top = [tuple(r) for r in smallest_distinct(df.select("key"), ["key"], 3).collect()]
     assert top == [("a",), ("k0000",), ("k0001",)]
+
+
+@pytest.mark.parametrize("name", ["hourly_traffic", "host_sessions"])
+def test_byte_sums_beyond_a_bigint_are_null(spark, tmp_path, name):
+    at = datetime.datetime(2020, 3, 2, 14, 0, 1)
+    # Log lines made up for the test.
+    lines = [f'{PREFIX} "GET /a HTTP/1.0" 200 {size}' for size in (9 * 10**18, 9 * 10**18 - 1)]
+    rows = [(i, "f", i, line, at) for i, line in enumerate(lines, 1)]
+    spark.createDataFrame(rows, ACCESS_LINES_SCHEMA).write.parquet(str(tmp_path / "access_lines.parquet"))
+    found = getattr(weblog, name)(spark, str(tmp_path)).select("requests", "bytes").collect()
+    assert [tuple(r) for r in found] == [(2, None)]
