@@ -3,9 +3,10 @@
 Patterns find e-mail addresses, IPv4 addresses, payment cards and phone numbers.
 A conditional random field over the document's suspicious tokens then labels the
 rest: besides its neighbour in the text, each token is linked to the previous
-token of the same form, however far back.  A phone number that is written out
-once is thus recognized where its last digits return alone.  Loopy belief
-propagation passes these influences on until the labels agree.
+token of the same form, however far back.  Every match of a pattern is a token too,
+and so is each place that repeats it or a part of it: the name before the @, a number
+in other groups or without its country code.  Loopy belief propagation passes these
+influences on until the labels agree.
 
 The model is fitted by pseudo-likelihood on a bounded sample of documents, with
 the patterns' own matches and key assignments as labels.
@@ -40,7 +41,21 @@ SECRET = re.compile(r"(?i)(?:token|key|secret|password|passwd)[\x20]?[=:][\x20]?
 #: Tokens of the model: free of white space and outer punctuation, with a digit, six characters or more.
 TOKEN = re.compile(r"[^\s\"'.,;:()\[\]<>!?|&%*#$]\S*[^\s\"'.,;:()\[\]<>!?|&%*#$]")
 DIGIT = re.compile(r"[0-9]")
+DIGITS = re.compile(r"[0-9]+")
 PLAIN = re.compile(r"[^0-9a-z]")
+#: Letters and digits without a break; what may stand between two of them in one name or number.
+RUN = re.compile(r"[^\W_]+")
+JOINT = re.compile(r"[\x20()._/+-]{1,3}")
+#: Fewest digits at the end of a number, and characters of an undivided name, that stand for the whole.
+LEAST_DIGITS, LEAST_NAME = 6, 5
+#: Digits of the longest card, with room for zeros in front.
+MOST_DIGITS = 24
+#: Mailboxes of an office, not of a person.
+OFFICES = frozenset(
+    "abuse accounts admin billing careers contact customerservice editor enquiries feedback hello helpdesk hostmaster "
+    "info inquiries jobs mailbox marketing media newsletter noreply donotreply office orders postmaster press privacy "
+    "sales security service services support webmaster".split()
+)
 
 Span = tuple[str, int, int]
 
@@ -101,36 +116,131 @@ class Tokens:
 FEATURES = 9
 
 
+def _form(token: str) -> str:
+    return PLAIN.sub("", token.partition("@")[0].lower())
+
+
+def _number(digits: str) -> str:
+    """A number without the zeros that stand for a country or trunk code."""
+    return digits.lstrip("0")
+
+
+def repeats(text: str, found: list[Span]) -> Iterator[tuple[int, int, int]]:
+    """Places that repeat a match or a part of it, also inside of matches, each with the match's index.
+
+    Numbers return in any groups, whole or from some digit on; names in any case and with other
+    joints.  An undivided name of few letters, or one of an office, is an ordinary word.
+    """
+    numbers: dict[str, int] = {}
+    names: dict[tuple[str, ...], int] = {}
+    for i, (kind, begin, end) in enumerate(found):
+        whole = text[begin:end].lower()
+        if kind in ("card", "phone"):
+            digits = PLAIN.sub("", whole)
+            numbers |= {digits[k:]: i for k in range(len(digits) - LEAST_DIGITS + 1) if digits[k] != "0"}
+            continue
+        name = whole.partition("@")[0]
+        for part in {name, name.partition("+")[0]} if kind == "email" else {name}:
+            words = tuple(RUN.findall(part))
+            form = "".join(words)
+            if form in OFFICES:
+                continue
+            if len(words) > 1:
+                names[words] = i
+            if len(form) >= LEAST_NAME and kind != "ip":
+                names[form,] = i
+    if not numbers and not names:
+        return
+    lengths: dict[str, set[int]] = {}
+    for words in names:
+        lengths.setdefault(words[0], set()).add(len(words))
+    runs = [(m[0].lower(), *m.span()) for m in RUN.finditer(text)]
+
+    def joint(k: int) -> str | None:
+        """What joins a run to the next one, if anything does."""
+        between = text[runs[k][2] : runs[k + 1][1]] if k + 1 < len(runs) else ""
+        return between if JOINT.fullmatch(between) else None
+
+    done = 0
+    for first, (word, begin, _) in enumerate(runs):
+        best = (0, 0)
+        if numbers and DIGITS.fullmatch(word):
+            joined, last = word, first
+            while len(joined) <= MOST_DIGITS:
+                if _number(joined) in numbers:
+                    best = runs[last][2], numbers[_number(joined)]
+                if joint(last) is None or not DIGITS.fullmatch(runs[last + 1][0]):
+                    break
+                last += 1
+                joined += runs[last][0]
+            # the end of another number that is written in one piece
+            if best[0] > done and first and DIGITS.fullmatch(runs[first - 1][0]) and joint(first - 1) in ("-", ".", "/"):
+                best = (0, 0)
+        for n in lengths.get(word, ()):
+            words = tuple(r[0] for r in runs[first : first + n])
+            if words in names:
+                joints = [joint(k) for k in range(first, first + n - 1)]
+                spaced = any(" " in j for j in joints if j)
+                # "the.72" is a name, "the 72" is not
+                apart = found[names[words]][0] == "ip" or "".join(words).isalpha() and sum(map(len, words)) >= LEAST_NAME
+                if None not in joints and (apart or not spaced):
+                    best = max(best, (runs[first + n - 1][2], names[words]))
+        end, i = best
+        if end > done or end and found[i][1] <= begin < found[i][2]:
+            done = max(done, end)
+            opened = text[begin - 1 : begin] == "(" and ")" in text[begin:end]
+            yield begin - opened, end, i
+
+
 def suspicious_tokens(text: str, found: list[Span], refused: list[tuple[int, int]]) -> Tokens:
     """Describe the tokens that the model labels, and link neighbours and repeated forms."""
-    spans, rows, forms = [], [], []
-    for m in TOKEN.finditer(text):
-        token = m[0]
-        if len(token) < 6 or not DIGIT.search(token):
-            continue
+    again = list(repeats(text, found))
+    places = {m.span() for m in TOKEN.finditer(text) if len(m[0]) >= 6 and DIGIT.search(m[0])}
+    named = [(b, e) for b, e, _ in again]
+    spans = sorted(places.union(named, ((b, e) for _, b, e in found)), key=lambda s: (s[0], -s[1]))
+    rows, forms = [], []
+    for begin, end in spans:
+        token = text[begin:end]
         digits = len(DIGIT.findall(token))
-        form = PLAIN.sub("", token.partition("@")[0].lower())
-        before = text[max(0, m.start() - 12) : m.start()]
+        form = _form(token)
+        before = text[max(0, begin - 12) : begin]
         rows.append((
             1, "@" in token, digits / len(token), digits >= 7, len(form) >= 20 and digits < len(form),
             "=" in before or ":" in before, bool(re.search("(?i)token|key|secret|passw", before)),
             token.count(".") == 3, min(len(token), 40) / 40,
         ))
-        spans.append(m.span())
         forms.append(form)
     known = np.full(len(rows), np.nan)
-    marks = [(b, e, 1.0) for _, b, e in found] + [(b, e, 0.0) for b, e in refused]
-    if rows and marks:
+    if spans:
         begins, ends = np.array(spans).T
-        for b, e, label in sorted(marks, key=lambda m: m[2]):
-            known[np.searchsorted(ends, b, "right") : np.searchsorted(begins, e)] = label
+        # what is no card can still repeat a phone number
+        for marks, label in ((refused, 0.0), (named, np.nan), ([(b, e) for _, b, e in found], 1.0)):
+            if marks:
+                starts, stops = np.array(sorted(marks)).T
+                reach = np.concatenate([[-1], np.maximum.accumulate(stops)])
+                known[reach[np.searchsorted(starts, ends)] > begins] = label
+    at = {span: i for i, span in enumerate(spans)}
+    pairs = {(at[found[i][1:]], at[b, e]) for b, e, i in again}
     last: dict[str, int] = {}
-    repeated = []
+    numbers: dict[str, int] = {}
+    longer: dict[str, int] = {}
+    outer: list[int] = []
     for i, form in enumerate(forms):
         if form in last:
-            repeated.append((last[form], i))
+            pairs.add((last[form], i))
         last[form] = i
-    near = [(i, i + 1) for i in range(len(spans) - 1) if spans[i + 1][0] - spans[i][1] <= 3]
+        if outer and spans[i][1] <= spans[outer[-1]][1]:
+            continue
+        outer.append(i)
+        number = _number(form) if DIGITS.fullmatch(form) else ""
+        if LEAST_DIGITS <= len(number) <= MOST_DIGITS:
+            # the same number with and without its first digits
+            ends_alike = [number[k:] for k in range(1, len(number) - LEAST_DIGITS + 1)]
+            pairs.update((j, i) for j in (longer.get(number), *map(numbers.get, ends_alike)) if j is not None)
+            numbers[number] = i
+            longer.update(dict.fromkeys(ends_alike, i))
+    repeated = sorted({(min(p), max(p)) for p in pairs if p[0] != p[1]})
+    near = [(a, b) for a, b in zip(outer, outer[1:]) if 0 <= spans[b][0] - spans[a][1] <= 3]
     links = [np.array(pairs, np.int64).reshape(-1, 2) for pairs in (near, repeated)]
     return Tokens(np.array(rows, float).reshape(-1, FEATURES), spans, known, links)
 
@@ -177,11 +287,15 @@ def fit_skip_chain(docs: DataFrame, documents: int = FIT_DOCUMENTS) -> SkipChain
                 found += [("secret", *m.span(1)) for m in SECRET.finditer(text)]
                 tokens = suspicious_tokens(text, found, refused)
                 label = np.nan_to_num(tokens.known)
-                sides = []
-                for pairs in tokens.links:
-                    votes = np.bincount(pairs[:, 0], 2 * label[pairs[:, 1]] - 1, len(label))
-                    sides.append(votes + np.bincount(pairs[:, 1], 2 * label[pairs[:, 0]] - 1, len(label)))
-                rows = np.column_stack([tokens.x, *sides, label])[:100]
+                # an open token that repeats personal data is no example of other text
+                one, other = tokens.links[1].T
+                doubtful = np.bincount(one, label[other], len(label)) + np.bincount(other, label[one], len(label)) > 0
+                doubtful &= np.isnan(tokens.known)
+                vote = np.where(doubtful, 0, 2 * label - 1)
+                sides = [
+                    np.bincount(a, vote[b], len(label)) + np.bincount(b, vote[a], len(label)) for a, b in (k.T for k in tokens.links)
+                ]
+                rows = np.column_stack([tokens.x, *sides, label])[~doubtful][:100]
                 yield pa.RecordBatch.from_pydict({"row": pa.array(list(rows), pa.list_(pa.float64()))})
 
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id")), "doc_id").select("text")
@@ -207,7 +321,11 @@ def private_spans(text: str | None, model: SkipChain) -> tuple[list[Span], list[
     if not tokens.spans or np.nansum(tokens.known) == 0 and not (tokens.x @ model.weights > 0).any():
         return base, secrets
     sure = np.isnan(tokens.known) & (model.probabilities(tokens) >= SURE)
-    return base, secrets + [("related", *tokens.spans[i]) for i in np.flatnonzero(sure)]
+    related: list[Span] = []
+    for begin, end in sorted((tokens.spans[i] for i in np.flatnonzero(sure)), key=lambda s: (s[0], -s[1])):
+        if not related or end > related[-1][2]:
+            related.append(("related", begin, end))
+    return base, secrets + related
 
 
 def find_private(docs: DataFrame, model: SkipChain) -> DataFrame:

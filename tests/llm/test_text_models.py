@@ -84,6 +84,29 @@ def test_private_data():
     assert pii_crf.redact(None, model) is None and pii_crf.redact("clean", model) == "clean"
 
 
+def test_repeats_of_private_data(spark):
+    # Made-up addresses, numbers and order numbers.
+    gap = " word" * 30 + " "
+    expected = {
+        "Write to jo.smith@example.com." + gap + "Ask jo.smith, or Jo Smith, not jo.smithe.": ["jo.smith", "Jo Smith"],
+        "Call +1 407 555 7710." + gap + "So 407 555 7710 or 4075557710, not 212-555-7710.": ["407 555 7710", "4075557710"],
+        "Call 407 555 7710." + gap + "That is +1 407 555 7710.": ["407 555 7710"],
+        "Call +491701234567." + gap + "At home 01701234567 or 0049 170 1234567.": ["01701234567", "0049 170 1234567"],
+        "Card 4111 1111 1111 1111." + gap + "Again 4111.1111.1111.1111.": ["4111.1111.1111.1111"],
+        "Write to info@example.com or the.72@example.com." + gap + "More info in the 72 pages.": [],
+    }
+    rows = [
+        (i, f"Order {i}-{i * 7919} of part x{i * 31}y9 goes to ann{i}.lee@example.com or +1 (407) 555-{i:04d}, order {i}-{i * 7919}.")
+        for i in range(1000, 1200)
+    ]
+    fitted = pii_crf.fit_skip_chain(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert fitted is not pii_crf.DEFAULT
+    for model in (pii_crf.DEFAULT, fitted):
+        found = {t: [t[b:e] for _, b, e in pii_crf.private_spans(t, model)[1]] for t in expected}
+        assert found == expected
+        assert [k for k, _, _ in pii_crf.private_spans(rows[0][1], model)[1]] == []
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(
         [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.org", "/x/y", "block")], "host string, path string, verdict string"
