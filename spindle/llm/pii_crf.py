@@ -295,7 +295,7 @@ def fit_skip_chain(docs: DataFrame, documents: int = FIT_DOCUMENTS) -> SkipChain
                 sides = [
                     np.bincount(a, vote[b], len(label)) + np.bincount(b, vote[a], len(label)) for a, b in (k.T for k in tokens.links)
                 ]
-                rows = np.column_stack([tokens.x, *sides, label])[~doubtful][:100]
+                rows = np.column_stack([tokens.x, *sides, label])[~doubtful]
                 yield pa.RecordBatch.from_pydict({"row": pa.array(list(rows), pa.list_(pa.float64()))})
 
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id")), "doc_id").select("text")

@@ -107,6 +107,13 @@ def test_repeats_of_private_data(spark):
         assert [k for k, _, _ in pii_crf.private_spans(rows[0][1], model)[1]] == []
 
 
+def test_private_data_is_learned_from_whole_documents(spark):
+    # Made-up part numbers, with addresses only at the end.
+    text = "".join(f"part{i}x{i * 7919} and " for i in range(150)) + "then ann.lee@example.com or bob.ray@example.com"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert pii_crf.fit_skip_chain(docs) is not pii_crf.DEFAULT
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(
         [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.org", "/x/y", "block")], "host string, path string, verdict string"
