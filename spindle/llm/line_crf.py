@@ -28,7 +28,7 @@ REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 #: Documents with a label that the fit reads at most, chosen by a hash of their id.
 FIT_DOCUMENTS = 2000
-#: Lines of such a document that it reads.
+#: Lines of a training sequence; longer documents are several sequences.
 FIT_LINES = 40
 #: Share of word characters that must lie in content lines.
 CONTENT_SHARE = 0.5
@@ -153,8 +153,9 @@ DEFAULT = LineModel(np.array([2.0, -2, -3, -3, -3, -1, -2, 0, 0, 0, -2]), np.arr
 
 
 def _fit(sequences: list[tuple[np.ndarray, np.ndarray]], steps: int = 80, rate: float = 0.3) -> LineModel:
-    """Maximize the conditional likelihood by gradient steps; the sequences run side by side."""
-    order = sorted(sequences, key=lambda s: -len(s[1]))
+    """Maximize the conditional likelihood by gradient steps; the sequences run side by side, long ones in pieces."""
+    pieces = [(x[i : i + FIT_LINES], y[i : i + FIT_LINES]) for x, y in sequences for i in range(0, len(y), FIT_LINES)]
+    order = sorted(pieces, key=lambda s: -len(s[1]))
     longest, many = len(order[0][1]), len(order)
     x = np.zeros((longest, many, FEATURES))
     y = np.zeros((longest, many), np.int64)
@@ -193,7 +194,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"]):
             found = measure(part)
-            rows = [found.features[found.doc == i][:FIT_LINES].ravel() for i in range(part.n)]
+            rows = [found.features[found.doc == i].ravel() for i in range(part.n)]
             yield pa.RecordBatch.from_pydict({
                 "quality": batch["quality"].slice(part.first, part.n).cast(pa.int64()),
                 "lines": pa.array(rows, pa.list_(pa.float64())),
@@ -201,7 +202,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_line_model(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS) -> LineModel:
-    """Fit the line model on up to ``documents`` labelled documents, and the first :data:`FIT_LINES` lines of each.
+    """Fit the line model on up to ``documents`` labelled documents, with all their lines.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).
     Without labels of both kinds the model is :data:`DEFAULT`.

@@ -55,6 +55,16 @@ def test_models_learn_quality(spark):
     assert boosted_quality.score_quality(docs, boosted_quality.fit_quality(docs, labels.limit(0))).first().score == 0.5
 
 
+def test_lines_late_in_a_document_are_learned(spark):
+    rows = [
+        (i, "".join((GOOD if i % 2 or j < 40 else LOUD).format(f"{i}x{j}") for j in range(120))) for i in range(40)
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    kept = line_crf.keep_good_documents(docs, line_crf.fit_line_model(docs, labels)).collect()
+    assert {r.doc_id for r in kept} == {i for i in range(40) if i % 2}
+
+
 def test_viterbi_finds_the_best_sequence():
     rng = np.random.default_rng(1)
     model = line_crf.LineModel(rng.normal(size=line_crf.FEATURES), rng.normal(size=(2, 2)))
