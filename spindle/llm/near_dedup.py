@@ -33,10 +33,8 @@ SIMILAR = 75
 #: Slots of a signature (a power of two) and slots in a band: two texts with a similarity of 0.75 miss
 #: each other in all bands once in 200,000 times.
 SLOTS, BAND = 128, 4
-#: A sketch holds the lowest bits of each slot, and a bitmap of the set with one bit per hashed shingle.
-SLOT_BITS, MAP_BITS = 4, 1024
-#: Slots that may differ between two sketches: more do once in a million times at a similarity of 0.75.
-MAY_DIFFER = 54
+#: A sketch is a bitmap of the set with one bit per hashed shingle.
+MAP_BITS = 1536
 #: Rows that meet the same row in one task; beyond that the row is sent to several tasks.
 BLOCK_ROWS = 200
 #: Rows of a bucket in a block; each block meets all rows outside of the bucket's main component.
@@ -85,36 +83,30 @@ def signatures(hashes: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
     return least
 
 
-def sketches(hashes: np.ndarray, doc: np.ndarray, least: np.ndarray) -> np.ndarray:
-    """Rows of 64-bit words: the lowest bit of all slots, the next bits in turn, then the bitmap of the set."""
-    planes = [(least >> np.uint32(i)) & np.uint32(1) > 0 for i in range(SLOT_BITS)]
-    bitmap = np.zeros((len(least), MAP_BITS), bool)
+def sketches(hashes: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
+    """The bitmap of each set, as a row of 64-bit words."""
+    bitmap = np.zeros((n, MAP_BITS), bool)
     bitmap[doc, (hashes >> np.uint64(20)).astype(np.int64) % MAP_BITS] = True
-    return np.ascontiguousarray(np.packbits(np.concatenate([*planes, bitmap], axis=1), axis=1)).view(np.int64)
+    return np.ascontiguousarray(np.packbits(bitmap, axis=1)).view(np.int64)
 
 
 def _may_be_similar(n1: Column, sketch1: Column, n2: Column, sketch2: Column) -> Column:
     """Whether the sizes of two sets and their sketches allow the similarity.
 
     A bit that only one bitmap has stands for at least one shingle that only this set has, which
-    bounds what the two can share.
+    bounds what the two can share.  No similar pair is refused.
     """
     def total(counts: list[Column]) -> Column:
         return reduce(Column.__add__, counts)
 
-    step, slots = SLOTS // 64, SLOTS // 64 * SLOT_BITS
-    differ = total([
-        F.bit_count(reduce(Column.bitwiseOR, (sketch1[i].bitwiseXOR(sketch2[i]) for i in range(w, slots, step))))
-        for w in range(step)
-    ])
-    maps = range(slots, slots + MAP_BITS // 64)
+    maps = range(MAP_BITS // 64)
     own1, own2 = (
         total([F.bit_count(x[i].bitwiseAND(F.bitwise_not(y[i]))) for i in maps]) for x, y in ((sketch1, sketch2), (sketch2, sketch1))
     )
     # shared / (n1 + n2 - shared) >= SIMILAR / 100, for the most that either set can share
     enough = SIMILAR * (n1 + n2)
     return (
-        (100 * F.least(n1, n2) >= SIMILAR * F.greatest(n1, n2)) & (differ <= MAY_DIFFER)
+        (100 * F.least(n1, n2) >= SIMILAR * F.greatest(n1, n2))
         & ((100 + SIMILAR) * (n1 - own1) >= enough) & ((100 + SIMILAR) * (n2 - own2) >= enough)
     )
 
@@ -138,7 +130,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 key = mix(key * np.uint64(0x9E3779B97F4A7C15) + slots[:, :, i])
             yield pa.RecordBatch.from_arrays(
                 [batch["row"].slice(part.first, part.n), batch["doc_id"].slice(part.first, part.n),
-                 pa.array(size), pa.array(signed(total)), _lists(signed(np.ascontiguousarray(key))), _lists(sketches(hashes, doc, least))],
+                 pa.array(size), pa.array(signed(total)), _lists(signed(np.ascontiguousarray(key))), _lists(sketches(hashes, doc, part.n))],
                 ["row", "doc_id", "n_shingles", "set_hash", "bands", "sketch"],
             )
 

@@ -94,6 +94,16 @@ def test_near_duplicates(docs, texts, monkeypatch, rows_together):
     assert {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_near_duplicates_with_unlike_signatures(spark):
+    # Made-up texts that share exactly three quarters of their shingles, but fewer slots than nearly all such texts.
+    rows = []
+    for i in (7914, 58985, 61006, 109846):
+        words = [f"{c}{i}" for c in "abcdefgh"]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:-1]))]
+    found = near_dedup.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_benchmark_passages(spark, docs, texts):
     items = {1: "b", 2: "", 3: None, 4: texts[150], 5: texts[150], 6: texts[160].upper() + " x", 7: "qq qq"}
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
