@@ -15,7 +15,7 @@ that are similar enough become links.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -39,23 +39,25 @@ MAP_BITS = 1536
 BLOCK_ROWS = 200
 #: Rows of a bucket in a block; each block meets all rows outside of the bucket's main component.
 BUCKET_ROWS = 2000
+#: Bytes of text whose shingles a task holds at a time; each byte takes some dozen bytes of arrays.
+TEXT_BYTES = 1 << 19
 
 _LOWERED = np.arange(256, dtype=np.uint8)
 _LOWERED[65:91] += 32
 _NONE = np.uint32(0xFFFFFFFF)
 
 
-def shingles(part: Slice) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashed shingles of each document and its index, sorted by index; fewer words are one shingle."""
+def shingles(part: Slice, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashed shingles of each document and its index, sorted by index; fewer words than ``size`` are one."""
     lowered = Slice(_LOWERED[part.data], part.at, part.first)
     starts, ends, doc = lowered.words()
     words = RunHashes(RunHashes(lowered.byte_values()).of(starts, ends))
     n = np.bincount(doc, minlength=part.n)
     first = np.cumsum(n) - n
-    many = np.where(n == 0, 0, np.maximum(1, n - SHINGLE_WORDS + 1))
+    many = np.where(n == 0, 0, np.maximum(1, n - size + 1))
     doc = np.repeat(np.arange(part.n), many)
     begin = np.arange(len(doc)) - np.repeat(np.cumsum(many) - many, many) + first[doc]
-    hashes = words.of(begin, begin + np.minimum(SHINGLE_WORDS, n)[doc])
+    hashes = words.of(begin, begin + np.minimum(size, n)[doc])
     order = np.lexsort((hashes, doc))
     hashes, doc = hashes[order], doc[order]
     new = np.ones(len(doc), bool)
@@ -118,7 +120,7 @@ def _lists(values: np.ndarray) -> pa.ListArray:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch["text"]):
+        for part in slices(batch["text"], TEXT_BYTES):
             hashes, doc = shingles(part)
             size = np.bincount(doc, minlength=part.n)
             total = np.zeros(part.n, np.uint64)
@@ -135,25 +137,30 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keep the pairs whose texts share ``percent`` of their shingles of so many ``words``."""
+
     def sets(texts: pa.Array) -> list[np.ndarray]:
         found = []
-        for part in slices(texts):
-            hashes, doc = shingles(part)
+        for part in slices(texts, TEXT_BYTES):
+            hashes, doc = shingles(part, words)
             found += np.split(hashes, np.searchsorted(doc, np.arange(1, part.n)))
         return found
 
-    for batch in batches:
-        for i in range(0, len(batch), 500):
-            some = batch.slice(i, 500)
-            ok = []
-            for a, b in zip(sets(some["text_a"]), sets(some["text_b"])):
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                ok.append(100 * both >= SIMILAR * (len(a) + len(b) - both))
-            yield pa.RecordBatch.from_arrays([some["a"], some["b"]], ["a", "b"]).filter(pa.array(ok, pa.bool_()))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), 500):
+                some = batch.slice(i, 500)
+                ok = []
+                for a, b in zip(sets(some["text_a"]), sets(some["text_b"])):
+                    both = len(np.intersect1d(a, b, assume_unique=True))
+                    ok.append(100 * both >= percent * (len(a) + len(b) - both))
+                yield pa.RecordBatch.from_arrays([some["a"], some["b"]], ["a", "b"]).filter(pa.array(ok, pa.bool_()))
+
+    return run
 
 
-def _with_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+def with_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` with the other columns of ``rows`` for each, as in ``text_a`` and ``text_b``.
 
     A row in very many pairs goes to several tasks, each with a share of its pairs.
@@ -175,13 +182,13 @@ def _with_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return full
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR) -> DataFrame:
     """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
     pairs = settled(pairs, "near")
     rows = pairs.select(F.col("a").alias("r")).union(pairs.select("b")).distinct()
     needed = settled(texts.join(rows, F.col("row") == F.col("r"), "left_semi"), "near")
-    full = _with_both(pairs, needed).select("a", "b", "text_a", "text_b")
-    return settled(full.mapInArrow(_similar, "a long, b long"), "near")
+    full = with_both(pairs, needed).select("a", "b", "text_a", "text_b")
+    return settled(full.mapInArrow(_similar(words, percent), "a long, b long"), "near")
 
 
 def _apart(buckets: DataFrame, joined: DataFrame, known: DataFrame) -> DataFrame:
@@ -242,13 +249,13 @@ def _grouped(rows: DataFrame) -> DataFrame:
     centres = buckets.groupBy("band").agg(F.min("row").alias("a"), F.count("*").alias("n")).where("n > 1")
     shared = settled(buckets.join(centres.select(F.col("band").alias("k"), "a"), F.col("band") == F.col("k")).drop("k"), "near")
     known = least.select("row", "n_shingles", "sketch")
-    stars = _with_both(settled(shared.where("row != a").select("a", F.col("row").alias("b")).distinct(), "near"), known).where(
+    stars = with_both(settled(shared.where("row != a").select("a", F.col("row").alias("b")).distinct(), "near"), known).where(
         _may_be_similar(F.col("n_shingles_a"), F.col("sketch_a"), F.col("n_shingles_b"), F.col("sketch_b"))
     ).select("a", "b")
     texts = rows.select("row", "text")
-    links = _confirmed(stars, texts)
+    links = confirmed(stars, texts)
     joined = components(links)
-    links = links.union(_confirmed(_apart(shared.drop("a"), joined, known), texts))
+    links = links.union(confirmed(_apart(shared.drop("a"), joined, known), texts))
     joined = components(links)
 
     named = signed_rows.select(F.col("row").alias("first"), F.col("doc_id").alias("component_id"))

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.llm import (
-    boosted_quality, bpe, decontaminate, line_crf, near_dedup, passage_dedup, pii_crf, suffix_dedup, url_filter,
+    boosted_quality, bpe, decontaminate, jaccard_join, line_crf, near_dedup, passage_dedup, pii_crf, suffix_dedup, url_filter,
+    whitening,
 )
 
 #: Hosts, paths and verdicts of the page filter.
@@ -80,3 +81,14 @@ def documents_with_benchmark_passages(spark: SparkSession, data_dir: str) -> Dat
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents that share three quarters of their shingles, directly or through others."""
     return near_dedup.group_near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def very_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that share nine tenths of their three-word shingles, directly or through others."""
+    return jaccard_join.join_similar(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first principal components of every embedding, at unit variance."""
+    rows = _table(spark, data_dir, "embeddings")
+    return whitening.whiten(rows, whitening.fit_whitening(rows))
