@@ -38,9 +38,12 @@ def _group(line: Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(line, pattern, 1), F.lit(""))
 
 
+def _stated_integer(text: Column, sql_type: str) -> Column:
+    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast(sql_type))
+
+
 def _integer(text: Column, sql_type: str) -> Column:
-    valid = text.rlike(_INTEGER_TEXT)
-    return F.coalesce(F.when(valid, text.try_cast(sql_type)), F.lit(0).cast(sql_type))
+    return F.coalesce(_stated_integer(text, sql_type), F.lit(0).cast(sql_type))
 
 
 def host(line: Column) -> Column:
@@ -51,8 +54,19 @@ def time_text(line: Column) -> Column:
     return F.coalesce(_group(line, TIME_PATTERN), F.lit(TEXT_SENTINEL))
 
 
+def stated_path(line: Column) -> Column:
+    """The requested path; null when the line has none."""
+    return _group(line, PATH_PATTERN)
+
+
 def path(line: Column) -> Column:
-    return F.coalesce(_group(line, PATH_PATTERN), F.lit(TEXT_SENTINEL))
+    return F.coalesce(stated_path(line), F.lit(TEXT_SENTINEL))
+
+
+def section(path_col: Column) -> Column:
+    """The first folder of a path without its query, or ``/`` for a page at the top; null for no path."""
+    bare = F.substring_index(path_col, "?", 1)
+    return F.when(bare.rlike("^/[^/]*/"), F.regexp_extract(bare, "^/([^/]*)/", 1)).when(path_col.isNotNull(), F.lit("/"))
 
 
 def status(line: Column) -> Column:
@@ -61,6 +75,11 @@ def status(line: Column) -> Column:
     return _integer(F.regexp_extract(line, STATUS_PATTERN, 1), "int")
 
 
+def stated_bytes(line: Column) -> Column:
+    """Response size as bigint; null when the line states none that can be read."""
+    return _stated_integer(F.regexp_extract(line, BYTES_PATTERN, 1), "bigint")
+
+
 def content_bytes(line: Column) -> Column:
     """Response size as bigint; 0 when unmatched or out of range."""
     return _integer(F.regexp_extract(line, BYTES_PATTERN, 1), "bigint")
@@ -81,6 +100,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
+def utc_monday(ts: Column) -> Column:
+    """The Monday of an instant's week, in UTC."""
+    return F.to_date(F.date_trunc("week", utc_date(ts)))
+
+
 def utc_hour(ts: Column) -> Column:
     """The instant truncated to its UTC hour, whatever the session time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)

@@ -76,6 +76,21 @@ def collapse_runs(
     return kept.select(key, "position", *columns, value)
 
 
+def with_next(df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], chunk: Column) -> DataFrame:
+    """Add ``next_<column>`` of each row's successor in the key's sequence; null for the last row.
+
+    As in :func:`collapse_runs`, ``chunk`` cuts a sequence into parts that are ordered on their own; the last row of
+    each takes its successor from a summary with the first row of every chunk.
+    """
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy(*order)
+    row = F.struct(*columns)
+    local = df.withColumn("_chunk", chunk).withColumns({"_next": F.lead(row).over(in_chunk), "_local": F.row_number().over(in_chunk)})
+    following = F.lead("_row").over(Window.partitionBy(key).orderBy("_chunk"))
+    summary = local.where("_local = 1").select(key, "_chunk", row.alias("_row")).select(key, "_chunk", following.alias("_after"))
+    joined = local.join(summary, [key, "_chunk"]).withColumn("_next", F.coalesce("_next", "_after"))
+    return joined.withColumns({f"next_{c}": F.col("_next")[c] for c in columns}).drop("_chunk", "_next", "_local", "_after")
+
+
 def kgrams(df: DataFrame, text: str, k: int = 2, keys: Sequence[str] = ()) -> DataFrame:
     """One row per overlapping length-``k`` substring: ``keys, position, gram``."""
     return df.select(*keys, F.posexplode(char_kgrams(F.col(text), k)).alias("_pos", "gram")).select(

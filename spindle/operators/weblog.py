@@ -316,3 +316,43 @@ def source_file_line_audit(lines: DataFrame) -> DataFrame:
         "delivered_rows",
         (F.col("delivered_rows") - F.col("distinct_ids")).alias("replayed_rows"),
     )
+
+
+def path_transitions(requests: DataFrame, gap_seconds: int) -> DataFrame:
+    """Pairs of successive paths less than ``gap_seconds`` apart: how often, and for how many hosts.
+
+    ``requests`` has ``next_path`` and ``next_event_time``.  Counting by host first spreads a common pair over tasks.
+    """
+    apart = F.unix_micros("next_event_time") - F.unix_micros("event_time")
+    steps = requests.where(apart < gap_seconds * 1_000_000).groupBy(
+        F.col("path").alias("from_path"), F.col("next_path").alias("to_path"), "host"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return steps.groupBy("from_path", "to_path").agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("hosts"))
+
+
+def section_transfer(lines: DataFrame) -> DataFrame:
+    """Requests and bytes per section of the site; lines that state no size count apart and change no byte figure."""
+    line = F.col("line")
+    rows = lines.select("line_id", L.section(L.stated_path(line)).alias("section"), L.stated_bytes(line).alias("bytes")).distinct()
+    return rows.groupBy("section").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("bytes").isNull()).alias("unsized"),
+        F.sum(F.col("bytes").cast("decimal(28,0)")).alias("total_bytes"),
+        F.avg("bytes").alias("avg_bytes"),
+        F.max("bytes").alias("max_bytes"),
+    )
+
+
+def retention(visits: DataFrame) -> DataFrame:
+    """Of the hosts first seen in a week, how many come again in each later week.
+
+    ``visits`` has ``host`` and ``week`` (a Monday) and may repeat them.
+    """
+    # the copies of a host's week collapse in each task, so a busy host has a row per week and task at most
+    weeks = visits.select("host", "week").distinct()
+    first = F.min("week").over(Window.partitionBy("host"))
+    counts = weeks.withColumn("first_week", first).groupBy(
+        "first_week", (F.datediff("week", "first_week") / 7).cast("int").alias("weeks_later")
+    ).agg(F.count(F.lit(1)).alias("hosts"))
+    start = F.max(F.when(F.col("weeks_later") == 0, F.col("hosts"))).over(Window.partitionBy("first_week"))
+    return counts.withColumn("share", F.col("hosts") / start)

@@ -312,3 +312,23 @@ def host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.withColumn(
         "duration_seconds", (F.unix_seconds("end_time") - F.unix_seconds("start_time")).cast("bigint")
     )
+
+
+def path_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which path hosts request after which within a visit: how often, and by how many hosts."""
+    rows = _host_sequences(spark, read_access_lines(spark, data_dir), ["path"], "path_transitions")
+    following = S.with_next(
+        sequence_chunks(rows), "host", ["event_time", "line_id"], ["path", "event_time"], F.col("_seq_chunk")
+    )
+    return W.path_transitions(following, SESSION_GAP_SECONDS)
+
+
+def section_transfer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and bytes sent per section of the site, unstated sizes apart from zeros."""
+    return W.section_transfer(read_access_lines(spark, data_dir))
+
+
+def host_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the hosts first seen in a week, how many return in each later week."""
+    lines = W.with_log_fields(read_access_lines(spark, data_dir)).where(F.col("event_time").isNotNull())
+    return W.retention(lines.select("host", L.utc_monday(F.col("event_time")).alias("week")))

@@ -219,3 +219,25 @@ SELECT host, CAST(session AS BIGINT) AS session, min(event_time) AS start_time,
        count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS bytes,
        CAST(epoch(max(event_time)) - epoch(min(event_time)) AS BIGINT) AS duration_seconds
 FROM numbered GROUP BY host, session"""
+
+PATH_TRANSITIONS_SQL = f"""{PARSED_LINES_CTE}
+SELECT path AS from_path, next_path AS to_path, count(*) AS transitions, count(DISTINCT host) AS hosts FROM (
+  SELECT host, path, event_time, lead(path) OVER w AS next_path, lead(event_time) OVER w AS next_time
+  FROM parsed WHERE event_time IS NOT NULL WINDOW w AS (PARTITION BY host ORDER BY event_time, line_id))
+WHERE next_time < event_time + INTERVAL 30 MINUTE GROUP BY path, next_path"""
+
+SECTION_TRANSFER_REPORT_SQL = f"""
+WITH stated AS (
+  SELECT split_part(nullif(regexp_extract(line, {_q(_PATH)}, 1), ''), '?', 1) AS path,
+         TRY_CAST(nullif(regexp_extract(line, {_q(_BYTES)}, 1), '') AS BIGINT) AS bytes
+  FROM (SELECT DISTINCT line_id, line FROM access_lines))
+SELECT CASE WHEN path IS NULL THEN NULL WHEN regexp_matches(path, '^/[^/]*/') THEN split_part(path, '/', 2) ELSE '/' END AS section,
+       count(*) AS requests, count(*) FILTER (bytes IS NULL) AS unsized, sum(bytes) AS total_bytes,
+       avg(bytes) AS avg_bytes, max(bytes) AS max_bytes
+FROM stated GROUP BY 1"""
+
+HOST_RETENTION_SQL = f"""{PARSED_LINES_CTE},
+weeks AS (SELECT DISTINCT host, CAST(date_trunc('week', event_time) AS DATE) AS week FROM parsed WHERE event_time IS NOT NULL),
+firsts AS (SELECT *, min(week) OVER (PARTITION BY host) AS first_week FROM weeks),
+counts AS (SELECT first_week, CAST((week - first_week) / 7 AS INTEGER) AS weeks_later, count(*) AS hosts FROM firsts GROUP BY 1, 2)
+SELECT *, hosts / max(hosts) FILTER (weeks_later = 0) OVER (PARTITION BY first_week) AS share FROM counts"""

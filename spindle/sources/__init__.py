@@ -10,13 +10,15 @@ from spindle.sources.tables import (
     table_path,
 )
 from spindle.sources.text_files import scan_text_lines
-from spindle.sources.price_csv import PRICE_CSV_HEADERS, scan_price_csv
+from spindle.sources.price_csv import MARKET_FILE_HEADERS, PRICE_CSV_HEADERS, load_market_files, scan_price_csv
 
 __all__ = [
     "ACCESS_LINES_SCHEMA",
     "POINT_LINES_SCHEMA",
     "PRICE_WEEKS_SCHEMA",
+    "MARKET_FILE_HEADERS",
     "PRICE_CSV_HEADERS",
+    "load_market_files",
     "read_access_lines",
     "read_point_lines",
     "read_price_weeks",

@@ -203,3 +203,33 @@ def test_byte_sums_beyond_a_bigint_are_null(spark, tmp_path, name):
     spark.createDataFrame(rows, ACCESS_LINES_SCHEMA).write.parquet(str(tmp_path / "access_lines.parquet"))
     found = getattr(weblog, name)(spark, str(tmp_path)).select("requests", "bytes").collect()
     assert [tuple(r) for r in found] == [(2, None)]
+
+
+@pytest.mark.parametrize("seconds", [1, 60, 10**9])
+def test_next_request_is_found_across_chunks(spark, seconds):
+    start = datetime.datetime(2026, 3, 2)
+    moves = [("a", 0, "x"), ("a", 5, "y"), ("a", 5, "y"), ("a", 1804, "x"), ("a", 3604, "y"), ("b", 0, "x"), ("b", 61, "y"), ("c", 7, "x")]
+    rows = [(i, host, path, start + datetime.timedelta(seconds=at)) for i, (host, at, path) in enumerate(moves)]
+    df = spark.createDataFrame(rows, "line_id long, host string, path string, event_time timestamp").repartition(3)
+    chunk = F.floor(F.unix_seconds("event_time") / seconds)
+    following = S.with_next(df, "host", ["event_time", "line_id"], ["path", "event_time"], chunk)
+    assert {r.line_id: r.next_path for r in following.collect()} == {0: "y", 1: "y", 2: "x", 3: "y", 4: None, 5: "y", 6: None, 7: None}
+    # exactly thirty minutes apart is no transition
+    found = {tuple(r) for r in W.path_transitions(following, 1800).collect()}
+    assert found == {("x", "y", 2, 2), ("y", "y", 1, 1), ("y", "x", 1, 1)}
+
+
+def test_sections_keep_missing_apart_from_zero(spark):
+    # Log lines made up for the test.
+    line = PREFIX + ' "GET %s HTTP/1.0" 200 %s'
+    texts = [line % x for x in [("/a/b", 10), ("/a/c?/x", "-"), ("/a/", 0), ("/a", 5), ("/?q=/z/", 7), ("//x", 1), ("0", 2), ("*", "-")]] + ["junk"]
+    found = {r[0]: tuple(r[1:]) for r in W.section_transfer(_lines(spark, texts)).collect()}
+    assert found == {"a": (3, 1, 10, 5.0, 10), "/": (4, 1, 14, 14 / 3, 7), "": (1, 0, 1, 1.0, 1), None: (1, 1, None, None, None)}
+
+
+def test_retention(spark):
+    monday = datetime.date(2026, 3, 2)
+    visits = [("a", 0), ("a", 0), ("a", 2), ("b", 0), ("c", 1), ("c", 2), ("A", 1)]
+    df = spark.createDataFrame([(h, monday + datetime.timedelta(weeks=w)) for h, w in visits], "host string, week date")
+    assert {(r.first_week.day, r.weeks_later, r.hosts, r.share) for r in W.retention(df).collect()} == {
+        (2, 0, 2, 1.0), (2, 2, 1, 0.5), (9, 0, 2, 1.0), (9, 1, 1, 0.5)}
