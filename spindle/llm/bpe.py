@@ -20,13 +20,16 @@ import os
 import unicodedata
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
 #: Pieces whose encoding a task remembers; the memory is emptied when full.
-REMEMBERED_PIECES = 300_000
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PIECES = 100_000
+REMEMBERED_PAIRS = 200_000
+#: Token ids that a task gathers before it passes rows on.
+ROWS_TOKENS = 500_000
 #: Characters of text that are normalized at a time, up to the next white space.
 STRETCH = 1 << 20
 NEVER = 1 << 60
@@ -158,7 +161,7 @@ class WordTokenizer:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names = self.transducer.names | {i: text for text, i in self.special.items()}
         self._split = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
-        self._pieces: dict[str, tuple[int, str, str]] = {}
+        self._pieces: dict[str, tuple[int, str]] = {}
 
     def _symbols(self, piece: str) -> Iterator[int]:
         data = piece.encode()
@@ -166,10 +169,10 @@ class WordTokenizer:
             yield self.vocabulary[self.alphabet[byte]]
         yield self.vocabulary[self.alphabet[data[-1]] + self.end]
 
-    def _encoded(self, piece: str) -> tuple[int, str, str]:
-        """Number of tokens, their ids and their names, each joined by spaces."""
+    def _encoded(self, piece: str) -> tuple[int, str]:
+        """Number of tokens, and their decimal ids joined by spaces."""
         ids = list(self.transducer.stream(self._symbols(piece)))
-        found = len(ids), " ".join(map(str, ids)), " ".join(map(self.names.__getitem__, ids))
+        found = len(ids), " ".join(map(str, ids))
         if len(piece) <= 64:
             if len(self._pieces) >= REMEMBERED_PIECES:
                 self._pieces.clear()
@@ -188,7 +191,7 @@ class WordTokenizer:
             begin = cut.start()
         yield text[begin:] if begin else text
 
-    def stream(self, text: str) -> Iterator[list[tuple[int, str, str]]]:
+    def stream(self, text: str) -> Iterator[list[tuple[int, str]]]:
         """Encoded pieces of a text, a stretch at a time."""
         begin = 0
         while True:
@@ -200,16 +203,16 @@ class WordTokenizer:
                 yield [known.get(p) or self._encoded(p) for p in self.PIECES.findall(plain)]
             if not mark:
                 return
-            yield [(1, str(self.special[mark[0]]), mark[0])]
+            yield [(1, str(self.special[mark[0]]))]
             begin = mark.end()
 
     def encode(self, text: str | None) -> list[int]:
         """Token ids of a text; none for a null or empty one."""
-        return [int(i) for pieces in self.stream(text or "") for _, ids, _ in pieces for i in ids.split()]
+        return [int(i) for pieces in self.stream(text or "") for _, ids in pieces for i in ids.split()]
 
     def decode(self, ids: Iterable[int]) -> str:
         """Names of the tokens joined by spaces, as this kind of file without a decoder defines it."""
-        return " ".join(map(self.names.__getitem__, ids))
+        return Decoder(self).feed(map(str, ids))
 
     def read_words(self, ids: Iterable[int]) -> Iterator[str]:
         """Plain words, a token at a time: bytes wait until they complete a character, words until their end."""
@@ -229,6 +232,25 @@ class WordTokenizer:
             yield waiting.decode("utf-8", "replace")
 
 
+class Decoder:
+    """Turn printed ids back into text, some at a time; all it remembers is whether text came before."""
+
+    def __init__(self, tokenizer: WordTokenizer):
+        self._names = {str(i): name for i, name in tokenizer.names.items()}
+        self.restart()
+
+    def restart(self) -> None:
+        """Begin a new text."""
+        self._gap = ""
+
+    def feed(self, ids: Iterable[str]) -> str:
+        """The text that the next ids add."""
+        text = " ".join(map(self._names.__getitem__, ids))
+        if text:
+            text, self._gap = self._gap + text, " "
+        return text
+
+
 def tokenizer_path(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """A tokenizer file in ``folder``, or in the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -245,28 +267,39 @@ def encode_documents(docs: DataFrame, path: str, with_ids: bool = False) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(path)
-        for batch in batches:
-            rows: list[tuple] = []
-            for text in batch["text"]:
-                text, n, kept = text.as_py() or "", 0, []
-                ids_hash, text_hash = hashlib.sha256(), hashlib.sha256()
-                for pieces in tokenizer.stream(text):
-                    if not pieces:
-                        continue
-                    counts, ids, names = zip(*pieces)
-                    ids, gap = " ".join(ids), b" " if n else b""
-                    ids_hash.update(gap + ids.encode())
-                    text_hash.update(gap + " ".join(names).encode())
-                    n += sum(counts)
-                    if with_ids:
-                        kept += map(int, ids.split())
-                rows.append((n, ids_hash.hexdigest(), text_hash.hexdigest(), kept))
-            n, ids, texts, kept = zip(*rows) if rows else ((), (), (), ())
-            columns = {"doc_id": batch["doc_id"], "n_tokens": pa.array(n, pa.int64()),
+        decoder = Decoder(tokenizer)
+
+        def digest(text: str, kept: list[np.ndarray]) -> tuple[int, str, str]:
+            n, ids_hash, text_hash = 0, hashlib.sha256(), hashlib.sha256()
+            decoder.restart()
+            for pieces in tokenizer.stream(text):
+                if not pieces:
+                    continue
+                ids = " ".join([i for _, i in pieces])
+                ids_hash.update((b" " if n else b"") + ids.encode())
+                text_hash.update(decoder.feed(ids.split(" ")).encode())
+                n += sum([count for count, _ in pieces])
+                if with_ids:
+                    kept.append(np.fromstring(ids, np.int32, sep=" "))
+            return n, ids_hash.hexdigest(), text_hash.hexdigest()
+
+        def packed(doc_ids: pa.Array, rows: list[tuple[int, str, str]], kept: list[np.ndarray]) -> pa.RecordBatch:
+            n, ids, texts = zip(*rows)
+            columns = {"doc_id": doc_ids, "n_tokens": pa.array(n, pa.int64()),
                        "ids_sha256": pa.array(ids, pa.string()), "decoded_sha256": pa.array(texts, pa.string())}
             if with_ids:
-                columns["ids"] = pa.array(kept, pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_pydict(columns)
+                ends = pa.array(np.cumsum([0, *n]), pa.int32())
+                columns["ids"] = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int32), *kept])))
+            return pa.RecordBatch.from_pydict(columns)
+
+        for batch in batches:
+            rows, kept, first, waiting = [], [], 0, 0
+            for at, text in enumerate(batch["text"], 1):
+                rows.append(digest(text.as_py() or "", kept))
+                waiting += rows[-1][0]
+                if waiting >= ROWS_TOKENS or at == len(batch):
+                    yield packed(batch["doc_id"].slice(first, at - first), rows, kept)
+                    rows, kept, first, waiting = [], [], at, 0
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
