@@ -409,3 +409,16 @@ def mean_baseline(split_points: DataFrame, train_split: str = "train") -> DataFr
 
 def rmse_by_split(scored: DataFrame) -> DataFrame:
     return scored.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), rmse(scored).alias("rmse"))
+
+
+def errors_by_decade(scored: DataFrame, first_label: DataFrame) -> DataFrame:
+    """Errors of ``prediction`` and ``baseline`` per decade of the label before shifting.
+
+    ``first_label`` is one row with ``shift``, the year that became 0.
+    """
+    decade = F.floor((F.col("label") + F.col("shift")) / 10) * 10.0
+    off = F.col("prediction") - F.col("label")
+    return scored.crossJoin(F.broadcast(first_label)).groupBy(decade.alias("decade")).agg(
+        F.count(F.lit(1)).alias("points"), F.avg(off).alias("mean_error"), F.sqrt(F.avg(off * off)).alias("rmse"),
+        F.sqrt(F.avg(F.pow(F.col("baseline") - F.col("label"), 2))).alias("baseline_rmse"),
+    )

@@ -6,6 +6,7 @@ assigned to train / validation / test with weights 0.8 / 0.1 / 0.1 and seed 42.
 
 from __future__ import annotations
 
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,12 +157,31 @@ def ridge_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.ridge_predictions(model, val)
 
 
+def _search_ridge(spark: SparkSession, split: DataFrame) -> tuple[R.SearchResult, str]:
+    """The search over the train split, and the folder in which its best model is saved."""
+    result = R.cross_validate_ridge(split.where("split = 'train'"), CV_REG_PARAMS)
+    path = f"{run_dir(spark, 'cross_validate_ridge')}/best_model"
+    result.model.write().save(path)
+    return result, path
+
+
 def cross_validate_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold mean RMSE of each ridge regParam; the best is refitted and saved."""
     split = materialize(spark, _split(spark, data_dir), "cross_validate_ridge")
-    result = R.cross_validate_ridge(split.where("split = 'train'"), CV_REG_PARAMS)
-    result.model.write().save(f"{run_dir(spark, 'cross_validate_ridge')}/best_model")
-    return R.search_table(spark, result)
+    return R.search_table(spark, _search_ridge(spark, split)[0])
+
+
+def song_year_errors_by_decade(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Errors of a saved ridge model on the test split, decade by decade, next to the mean baseline.
+
+    Without ``model_dir`` the model is first chosen and saved as by :func:`cross_validate_ridge`.
+    """
+    points = materialize(spark, _points(spark, data_dir), "song_year_points")
+    split = materialize(spark, weighted_split(P.shift_labels(points), seed=SPLIT_SEED), "song_year_errors_by_decade")
+    model = LinearRegressionModel.load(model_dir or _search_ridge(spark, split)[1])
+    mean = split.where("split = 'train'").agg(F.avg("label").alias("baseline"))
+    scored = R.ridge_predictions(model, split.where("split = 'test'")).crossJoin(F.broadcast(mean))
+    return R.errors_by_decade(scored, points.agg(F.min("label").alias("shift")))
 
 
 def fit_minibatch_sgd(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -196,3 +196,20 @@ def test_cross_validation_matches_a_fit_per_fold(spark):
         penalized.append(np.sqrt(np.mean((guess - y[out]) ** 2)))
     assert np.allclose(found.avg_rmse, [np.mean(plain), np.mean(penalized)], rtol=1e-6)
     assert found.best_reg_param == 1e-10
+
+
+def test_errors_by_decade_add_up_to_the_test_split(spark, sf001):
+    found = regression.song_year_errors_by_decade(spark, sf001).toPandas()
+    sizes = regression.split_sizes(spark, sf001).first()
+    base = {r.split: r.rmse for r in regression.baseline_rmse_by_split(spark, sf001).collect()}
+    assert found.points.sum() == sizes.test_rows and found.decade.is_unique and (found.decade % 10 == 0).all()
+    assert np.isclose(np.average(found.baseline_rmse**2, weights=found.points), base["test"] ** 2)
+    assert (found.rmse >= found.mean_error.abs() - 1e-9).all()
+    assert np.average(found.rmse**2, weights=found.points) < base["test"] ** 2
+
+
+def test_errors_by_decade(spark):
+    scored = spark.createDataFrame([(3.0, 1.0, 2.0), (1.0, 3.0, 2.0), (5.0, 2.0, 2.0)], "prediction double, label double, baseline double")
+    shift = spark.createDataFrame([(1997.0,)], "shift double")
+    found = {r.decade: tuple(r[1:]) for r in R.errors_by_decade(scored, shift).collect()}
+    assert found == {1990.0: (2, 2.5, 6.5**0.5, 0.5**0.5), 2000.0: (1, -2.0, 2.0, 1.0)}
