@@ -313,10 +313,10 @@ def fit_skip_chain(docs: DataFrame, documents: int = FIT_DOCUMENTS) -> SkipChain
 
 def private_spans(text: str | None, model: SkipChain) -> tuple[list[Span], list[Span]]:
     """Spans that patterns find in a text, and those that the model adds; offsets are code points."""
-    if not text or not ("@" in text or DIGIT.search(text)):
+    secrets = [("secret", *m.span(1)) for m in SECRET.finditer(text or "")]
+    if not text or not (secrets or "@" in text or DIGIT.search(text)):
         return [], []
     base, refused = pattern_spans(text)
-    secrets = [("secret", *m.span(1)) for m in SECRET.finditer(text)]
     tokens = suspicious_tokens(text, base + secrets, refused)
     if not tokens.spans or np.nansum(tokens.known) == 0 and not (tokens.x @ model.weights > 0).any():
         return base, secrets

@@ -91,6 +91,8 @@ def test_private_data():
     text = "Call +1 (407) 555-7710 today. " + "word " * 50 + "Or just 555-7710 again, not 555-0000."
     assert [text[b:e] for k, b, e in pii_crf.private_spans(text, model)[1]] == ["555-7710"]
     assert pii_crf.redact("Write to jo@example.com now", model) == "Write to <email> now"
+    # made up for the test
+    assert pii_crf.redact("password: correcthorsebatterystaple", model) == "password: <secret>"
     assert pii_crf.redact(None, model) is None and pii_crf.redact("clean", model) == "clean"
 
 
