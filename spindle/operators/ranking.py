@@ -32,29 +32,24 @@ def smallest_distinct(
 ) -> DataFrame:
     """The ``k`` smallest distinct ``order`` tuples (per ``group``), exactly.
 
-    Each task folds its Arrow batches into a running set of its own ``k``
-    smallest distinct tuples per group, so at most ``k`` rows per group and
-    task are shuffled, however many copies or rows the input holds.  The global
-    answer is among the union of the per-task answers.  Order columns must be
-    non-null; text compares in code-point order, as in Spark.
+    A first pass deals the tuples into hash buckets and keeps the least of each.  The ``k``-th least of these
+    bounds the answer, since ``k`` different tuples lie at or below it.  A second pass reads what lies
+    within the bound: the answer and few others, whose copies collapse in each task.  Order columns must be
+    non-null, and groups few, as their bounds are broadcast; text compares in code-point order.
     """
     group, order = list(group), list(order)
-    cols = [*group, *order]
-    narrow = df.select(*cols)
-
-    def local(batches):
-        import pandas as pd
-
-        best = None
-        for batch in batches:
-            cur = batch if best is None else pd.concat([best, batch], ignore_index=True)
-            cur = cur.drop_duplicates().sort_values(cols, kind="mergesort")
-            best = cur.groupby(group, sort=False).head(k) if group else cur.head(k)
-        if best is not None:
-            yield best
-
-    candidates = narrow.mapInPandas(local, narrow.schema).distinct()
+    rows = df.select(*group, *order)
+    buckets = 4 * k
+    row, bucket = F.struct(*order), F.pmod(F.xxhash64(*order), F.lit(buckets))
+    least = F.array_compact(F.array(*(f"_least{i}" for i in range(buckets))))
+    bounds = (
+        rows.groupBy(*group)
+        .agg(*(F.min(F.when(bucket == i, row)).alias(f"_least{i}") for i in range(buckets)))
+        .select(*group, F.get(F.sort_array(least), F.lit(k - 1)).alias("_bound"))
+    )
+    near = rows.join(F.broadcast(bounds), group) if group else rows.crossJoin(F.broadcast(bounds))
+    near = near.where(F.col("_bound").isNull() | (row <= F.col("_bound"))).select(*group, *order).distinct()
     if not group:
-        return top_k(candidates, k, *[F.col(c).asc() for c in order])
+        return top_k(near, k, *[F.col(c).asc() for c in order])
     w = Window.partitionBy(*group).orderBy(*order)
-    return candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
+    return near.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")

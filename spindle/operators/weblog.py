@@ -203,8 +203,7 @@ def parse_failure_counts(lines: DataFrame) -> DataFrame:
 def parse_failure_samples(lines: DataFrame, per_field: int = 3) -> DataFrame:
     """The first ``per_field`` failing lines of each field, in file order.
 
-    Only the order keys of failing lines are ranked; each task keeps its own
-    first ``per_field`` keys per field, so at most five times ``per_field``
+    Only the order keys of failing lines are ranked; at most five times ``per_field``
     line ids are chosen and fetched back with a bounded broadcast semi-join.
     """
     fields = list(L.FIELD_PATTERNS)
@@ -330,6 +329,56 @@ def path_transitions(requests: DataFrame, gap_seconds: int) -> DataFrame:
     return steps.groupBy("from_path", "to_path").agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("hosts"))
 
 
+def path_probing(requests: DataFrame, span_seconds: int = 3600) -> DataFrame:
+    """How many different missing paths each host asked for, in all and within its busiest span.
+
+    ``requests`` has ``host``, ``path`` and ``event_time`` (not null) of requests for missing pages; what follows
+    a ``?`` is no part of the path.  A span starts at a request and ends before ``span_seconds`` later.
+
+    A request at ``t`` puts its path into each span that starts after ``t - span`` and up to ``t``.  From the same
+    path's request before it on, these starts are new, so each path counts once for any start.  Adding up
+    where such ranges begin and end gives all spans' counts in order.  Ranges are cut at multiples of the span, and
+    those of one instant are summed first, so a busy host's hour has a few rows per second, however many requests it makes.
+    """
+    span = span_seconds * 1_000_000
+    times = requests.groupBy(
+        "host", F.substring_index("path", "?", 1).alias("path"), F.unix_micros("event_time").alias("t")
+    ).agg(F.count(F.lit(1)).alias("lines"))
+    before = F.lag("t").over(Window.partitionBy("host", "path").orderBy("t"))
+    t, begin = F.col("t"), F.col("begin")
+
+    def part(at: Column) -> Column:
+        return at - F.pmod(at, F.lit(span))
+
+    def change(part_of: Column, at: Column, by: int, lines: Column, first: Column) -> Column:
+        return F.struct(
+            part_of.alias("part"), at.alias("at"), F.lit(by).alias("change"), lines.alias("lines"), first.alias("first")
+        )
+
+    none = F.lit(0).cast("long")
+    first = F.col("before").isNull().cast("long")
+    ranges = times.withColumn("before", before).withColumn("begin", F.greatest("before", t - span))
+    changes = F.array(
+        change(part(t), F.greatest(begin, part(t) - 1), 1, none, none),
+        change(part(t), t, -1, F.col("lines"), first),
+        F.when(begin < part(t), change(part(begin), begin, 1, none, none)),
+    )
+    instants = (
+        ranges.select("host", F.inline(F.array_compact(changes)))
+        .groupBy("host", "part", "at")
+        .agg(F.sum("change").alias("change"), F.sum("lines").alias("lines"), F.sum("first").alias("first"))
+    )
+    earlier = Window.partitionBy("host", "part").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    counted = instants.withColumn("paths", F.sum("change").over(earlier)).where(F.col("lines") > 0)
+    peak = F.max(F.struct("paths", -F.col("at")))
+    return counted.groupBy("host").agg(
+        F.sum("lines").alias("not_found"), F.sum("first").alias("missing_paths"), peak.alias("peak")
+    ).select(
+        "host", "not_found", "missing_paths", F.col("peak.paths").alias("peak_paths"),
+        F.timestamp_micros(-F.col("peak.col2")).alias("peak_start"),
+    )
+
+
 def section_transfer(lines: DataFrame) -> DataFrame:
     """Requests and bytes per section of the site; lines that state no size count apart and change no byte figure."""
     line = F.col("line")

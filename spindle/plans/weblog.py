@@ -323,6 +323,12 @@ def path_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.path_transitions(following, SESSION_GAP_SECONDS)
 
 
+def path_probing_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts that probe the site: different missing paths asked for, in all and within the busiest hour."""
+    missing = (F.col("status") == 404) & F.col("event_time").isNotNull()
+    return W.path_probing(W.distinct_lines(read_access_lines(spark, data_dir), ["host", "path", "event_time"], where=missing))
+
+
 def section_transfer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and bytes sent per section of the site, unstated sizes apart from zeros."""
     return W.section_transfer(read_access_lines(spark, data_dir))

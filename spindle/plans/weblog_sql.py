@@ -226,6 +226,19 @@ SELECT path AS from_path, next_path AS to_path, count(*) AS transitions, count(D
   FROM parsed WHERE event_time IS NOT NULL WINDOW w AS (PARTITION BY host ORDER BY event_time, line_id))
 WHERE next_time < event_time + INTERVAL 30 MINUTE GROUP BY path, next_path"""
 
+PATH_PROBING_HOSTS_SQL = f"""{PARSED_LINES_CTE},
+missing AS (
+  SELECT host, split_part(path, '?', 1) AS path, event_time FROM parsed WHERE status = 404 AND event_time IS NOT NULL),
+totals AS (SELECT host, count(*) AS not_found, count(DISTINCT path) AS missing_paths FROM missing GROUP BY host),
+spans AS (
+  SELECT s.host, s.event_time, count(DISTINCT m.path) AS paths
+  FROM (SELECT DISTINCT host, event_time FROM missing) s JOIN missing m
+    ON m.host = s.host AND m.event_time >= s.event_time AND m.event_time < s.event_time + INTERVAL 1 HOUR
+  GROUP BY ALL)
+SELECT host, any_value(not_found) AS not_found, any_value(missing_paths) AS missing_paths,
+       max(paths) AS peak_paths, arg_min(event_time, (-paths, event_time)) AS peak_start
+FROM totals JOIN spans USING (host) GROUP BY host"""
+
 SECTION_TRANSFER_REPORT_SQL = f"""
 WITH stated AS (
   SELECT split_part(nullif(regexp_extract(line, {_q(_PATH)}, 1), ''), '?', 1) AS path,

@@ -233,3 +233,23 @@ def test_retention(spark):
     df = spark.createDataFrame([(h, monday + datetime.timedelta(weeks=w)) for h, w in visits], "host string, week date")
     assert {(r.first_week.day, r.weeks_later, r.hosts, r.share) for r in W.retention(df).collect()} == {
         (2, 0, 2, 1.0), (2, 2, 1, 0.5), (9, 0, 2, 1.0), (9, 1, 1, 0.5)}
+
+
+def test_path_probing_counts_each_path_once_in_any_hour(spark):
+    def at(host, path, minute, second=0):
+        return host, path, datetime.datetime(2026, 3, 2, 9) + datetime.timedelta(minutes=minute, seconds=second)
+
+    # made-up requests: /a returns within the hour, and the hour of 09:50 ends before 10:50
+    rows = [at("h", "/a?x=1", 0), at("h", "/a?x=2", 30), at("h", "/b", 50), at("h", "/a", 55), at("h", "/c", 109, 59),
+            at("h", "/d", 110), at("h", "/d", 110), at("k", "0", 5), at("k", "?q", 65)]
+    found = W.path_probing(spark.createDataFrame(rows, "host string, path string, event_time timestamp"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("h", 7, 4, 3, datetime.datetime(2026, 3, 2, 9, 50)),
+        ("k", 2, 2, 1, datetime.datetime(2026, 3, 2, 9, 5)),
+    ]
+
+
+def test_first_lines_are_found_without_python_workers(spark, sf001):
+    for query in (weblog.log_preview, weblog.parse_failure_samples):
+        plan = query(spark, sf001)._jdf.queryExecution().toString()
+        assert "InPandas" not in plan and "InArrow" not in plan
