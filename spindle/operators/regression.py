@@ -16,12 +16,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import PolynomialExpansion
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import PolynomialExpansion, SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindle.operators.splits import fold_column, hash_uniform
@@ -373,15 +373,10 @@ def search_table(spark: SparkSession, result: SearchResult) -> DataFrame:
 # ------------------------------------------------- polynomial elastic net
 
 
-def polynomial_elastic_net(
-    train: DataFrame,
-    test: DataFrame,
-    degree: int = 2,
-    reg_param: float = 1e-10,
-    elastic_net: float = 0.2,
-    max_iter: int = 500,
-) -> DataFrame:
-    """Polynomial expansion + elastic-net regression; one row with the test RMSE."""
+def fit_polynomial_elastic_net(
+    train: DataFrame, degree: int = 2, reg_param: float = 1e-10, elastic_net: float = 0.2, max_iter: int = 500
+) -> PipelineModel:
+    """Polynomial expansion followed by elastic-net regression."""
     expand = PolynomialExpansion(degree=degree, inputCol="vec", outputCol="poly")
     lr = LinearRegression(
         featuresCol="poly",
@@ -391,13 +386,55 @@ def polynomial_elastic_net(
         maxIter=max_iter,
         fitIntercept=True,
     )
-    model = Pipeline(stages=[expand, lr]).fit(with_vector(train))
-    scored = model.transform(with_vector(test))
+    return Pipeline(stages=[expand, lr]).fit(with_vector(train))
+
+
+def polynomial_elastic_net(train: DataFrame, test: DataFrame, **settings) -> DataFrame:
+    """One row with the test RMSE of :func:`fit_polynomial_elastic_net`."""
+    scored = fit_polynomial_elastic_net(train, **settings).transform(with_vector(test))
     test_stats = scored.agg(F.count(F.lit(1)).alias("test_rows"), rmse(scored).alias("test_rmse"))
     train_rows = train.agg(F.count(F.lit(1)).alias("train_rows"))
     return train_rows.crossJoin(test_stats).select("train_rows", "test_rows", "test_rmse")
 
 
+# ---------------------------------------------------------- model choice
+
+
+def formula_model(expression: str) -> PipelineModel:
+    """A model that predicts by a SQL expression over ``features``, saved and loaded like any fitted one."""
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {expression} AS prediction FROM __THIS__")])
+
+
+def weights_model(weights: Sequence[float], quadratic: bool = False) -> PipelineModel:
+    """Weighted sum of the features, or of all their ordered products, without intercept."""
+    terms = "flatten(transform(features, x -> transform(features, y -> x * y)))" if quadratic else "features"
+    values = ", ".join(f"double('{float(w)!r}')" for w in weights)
+    return formula_model(f"aggregate(zip_with({terms}, array({values}), (v, w) -> v * w), double(0), (s, v) -> s + v)")
+
+
+def compare_models(split_points: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
+    """RMSE of each model on each split, in one pass; ``chosen`` marks the least validation error (ties by name).
+
+    An error is null for a split without points; without validation points no model is chosen.
+    """
+    scored = with_vector(split_points.select("split", "label", "features"))
+    kept = ["split", "label", "features", "vec"]
+    for name, model in models.items():
+        kept.append(name)
+        scored = model.transform(scored).withColumnRenamed("prediction", name).select(*kept)
+    splits = ("train", "validation", "test")
+    errors = scored.agg(*(
+        F.struct(*(
+            F.sqrt(F.avg(F.when(F.col("split") == split, F.pow(F.col(name) - F.col("label"), 2)))).alias(f"{split}_rmse")
+            for split in splits
+        )).alias(name)
+        for name in models
+    ))
+    rows = errors.select(F.inline(F.array(*(F.struct(F.lit(name).alias("model"), f"{name}.*") for name in models))))
+    best = F.row_number().over(Window.orderBy(F.col("validation_rmse").asc_nulls_last(), "model")) == 1
+    return rows.withColumn("chosen", best & F.col("validation_rmse").isNotNull())
+
+
 # -------------------------------------------------------------- baseline
 
 

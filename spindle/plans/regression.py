@@ -6,6 +6,7 @@ assigned to train / validation / test with weights 0.8 / 0.1 / 0.1 and seed 42.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -197,6 +198,30 @@ def polynomial_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.polynomial_elastic_net(split.where("split = 'train'"), split.where("split = 'test'"))
 
 
+def song_year_model_choice(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Errors of five models fitted on the train split; the best on the validation split is saved.
+
+    The chosen model goes to ``model_dir`` (a new folder; by default one in the shared folder).
+    ``PipelineModel.load(model_dir).transform(with_vector(points))`` predicts shifted years of new songs.
+    """
+    split = materialize(spark, _split(spark, data_dir), "song_year_model_choice")
+    train = split.where("split = 'train'")
+    sums = R.moments(train)
+    models = {
+        "mean_baseline": R.formula_model(f"double('{train.agg(F.avg('label')).first()[0]!r}')"),
+        "gradient_descent": R.weights_model(R.gradient_descent(sums, GD_ALPHA, GD_ITERATIONS).weights),
+        "ridge": PipelineModel([R.cross_validate_ridge(train, CV_REG_PARAMS).model]),
+        "quadratic_sgd": R.weights_model(
+            R.minibatch_sgd(P.quadratic_features(train), SGD_STEP, SGD_ITERATIONS, SGD_REG), quadratic=True
+        ),
+        "polynomial_elastic_net": R.fit_polynomial_elastic_net(train),
+    }
+    errors = materialize(spark, R.compare_models(split, models), "song_year_model_errors")
+    for row in errors.where("chosen").collect():
+        models[row["model"]].write().save(model_dir or f"{run_dir(spark, 'song_year_model_choice')}/chosen_model")
+    return errors
+
+
 REPORT_SCHEMA = "stage string, split string, metric string, value double"
 
 

@@ -24,6 +24,7 @@ from spindle.functions import logs as L
 from spindle.operators import weblog as W
 from spindle.operators.ranking import top_k
 from spindle.sources import ACCESS_LINES_SCHEMA
+from spindle.streaming.tables import AppendTable, Ledger
 from spindle.workspace import latest_snapshot, subfolders, write_snapshot
 
 FILES_PER_BATCH = 1000
@@ -42,43 +43,18 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-class BatchTable:
-    """Rows written by micro-batches, each batch in a folder of its own."""
-
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def write(self, rows: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
-        write_snapshot(rows, f"{self.path}/batch={batch_id}", partition_by)
-
-    def batches(self, spark: SparkSession, before: int | None = None) -> list[int]:
-        """Numbers of the batches written, those before ``before`` only."""
-        found = sorted(int(name.removeprefix("batch=")) for name in subfolders(spark, self.path) if name.startswith("batch="))
-        return [b for b in found if before is None or b < before]
-
-    def read(self, spark: SparkSession, batches: list[int]) -> DataFrame | None:
-        """All rows of these batches, or None when nothing complete is there."""
-        folders = [latest_snapshot(spark, f"{self.path}/batch={b}") for b in batches]
-        folders = [f for f in folders if f]
-        return spark.read.option("basePath", self.path).parquet(*folders) if folders else None
-
-
-def with_fresh_lines(
-    batch: DataFrame, batch_id: int, ledger: BatchTable, use: Callable[[DataFrame], None]
-) -> None:
+def with_fresh_lines(batch: DataFrame, batch_id: int, ledger: Ledger, use: Callable[[DataFrame], None]) -> None:
     """Call ``use`` with the lines of a batch that no earlier batch took, then enter them in the ledger."""
-    spark = batch.sparkSession
     arrived = F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date"))
     rows = batch.dropDuplicates(["line_id"]).withColumn("arrival_date", arrived)
-    known = ledger.read(spark, ledger.batches(spark, before=batch_id))
+    dates = [r[0] for r in batch.select(arrived).distinct().collect()]
+    known = ledger.taken(batch.sparkSession, dates, before=batch_id)
     if known is not None:
-        dates = [r[0] for r in rows.select("arrival_date").distinct().collect()]
-        known = known.where(F.col("arrival_date").isin(dates)).select("line_id")
         rows = rows.join(known, "line_id", "left_anti")
     rows = rows.persist()
     try:
         use(rows.drop("arrival_date"))
-        ledger.write(rows.select("line_id", "arrival_date"), batch_id, ["arrival_date"])
+        ledger.enter(rows, batch_id)
     finally:
         rows.unpersist()
 
@@ -93,12 +69,11 @@ def start_ingest(
     interval: str = "1 minute",
 ) -> StreamingQuery:
     """Append parsed, de-duplicated requests to a table partitioned by event date."""
-    table, ledger = BatchTable(f"{table_path}/requests"), BatchTable(f"{table_path}/ledger")
+    table, ledger = AppendTable(f"{table_path}/requests"), Ledger(f"{table_path}/ledger")
 
     def take(batch: DataFrame, batch_id: int) -> None:
         with_fresh_lines(batch, batch_id, ledger, lambda lines: table.write(
-            W.with_log_fields(lines).select(*W.INGEST_COLUMNS).repartition("event_date", F.pmod("line_id", F.lit(8))),
-            batch_id, ["event_date"],
+            W.with_log_fields(lines).select(*W.INGEST_COLUMNS), batch_id, ["event_date"]
         ))
 
     lines = line_stream(spark, source_dir, files_per_batch)
@@ -108,8 +83,7 @@ def start_ingest(
 
 def read_ingest_table(spark: SparkSession, table_path: str) -> DataFrame:
     """All requests taken so far."""
-    table = BatchTable(f"{table_path}/requests")
-    return table.read(spark, table.batches(spark)).select(*W.INGEST_COLUMNS)
+    return AppendTable(f"{table_path}/requests").read(spark).select(*W.INGEST_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -124,22 +98,27 @@ class RunningTable:
     """Totals per key.  Each batch writes the new totals; the latest batch holds the current ones."""
 
     def __init__(self, path: str, keys: Sequence[str], measures: dict[str, Measure]):
-        self.totals, self.ledger = BatchTable(f"{path}/totals"), BatchTable(f"{path}/ledger")
+        self.path, self.ledger = f"{path}/totals", Ledger(f"{path}/ledger")
         self.keys, self.measures = list(keys), measures
 
+    def _latest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        written = [int(name.removeprefix("batch=")) for name in subfolders(spark, self.path)]
+        for batch in sorted((b for b in written if before is None or b < before), reverse=True):
+            folder = latest_snapshot(spark, f"{self.path}/batch={batch}")
+            if folder:
+                return spark.read.parquet(folder).select(*self.keys, *self.measures)
+        return None
+
     def add(self, lines: DataFrame, batch_id: int) -> None:
         """Add new lines to the totals of the batch before."""
-        spark = lines.sparkSession
-        columns = [*self.keys, *self.measures]
         new = lines.groupBy(*self.keys).agg(*(m.of_rows.alias(name) for name, m in self.measures.items()))
-        before = self.totals.read(spark, self.totals.batches(spark, before=batch_id)[-1:])
+        before = self._latest(lines.sparkSession, before=batch_id)
         if before is not None:
-            new = new.select(*columns).union(before.select(*columns))
-            new = new.groupBy(*self.keys).agg(*(m.combine(name).alias(name) for name, m in self.measures.items()))
-        self.totals.write(new, batch_id)
+            new = new.union(before).groupBy(*self.keys).agg(*(m.combine(name).alias(name) for name, m in self.measures.items()))
+        write_snapshot(new, f"{self.path}/batch={batch_id}")
 
     def current(self, spark: SparkSession) -> DataFrame:
-        return self.totals.read(spark, self.totals.batches(spark)[-1:]).select(*self.keys, *self.measures)
+        return self._latest(spark)
 
 
 def start_running_aggregate(

@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from oracle import assert_same
@@ -213,3 +214,24 @@ def test_errors_by_decade(spark):
     shift = spark.createDataFrame([(1997.0,)], "shift double")
     found = {r.decade: tuple(r[1:]) for r in R.errors_by_decade(scored, shift).collect()}
     assert found == {1990.0: (2, 2.5, 6.5**0.5, 0.5**0.5), 2000.0: (1, -2.0, 2.0, 1.0)}
+
+
+def test_chosen_model_is_the_best_on_validation_points_and_is_saved(spark, sf001, tmp_path):
+    folder = str(tmp_path / "chosen")
+    errors = {r["model"]: r for r in regression.song_year_model_choice(spark, sf001, folder).collect()}
+    assert len(errors) == 5
+    chosen = [name for name, r in errors.items() if r["chosen"]]
+    assert chosen == [min(errors, key=lambda name: (errors[name]["validation_rmse"], name))]
+
+    for r in regression.baseline_rmse_by_split(spark, sf001).collect():
+        assert errors["mean_baseline"][f"{r['split']}_rmse"] == pytest.approx(r["rmse"])
+    descent = regression.gd_validation_rmse(spark, sf001).first()
+    assert errors["gradient_descent"]["train_rmse"] == pytest.approx(descent["train_rmse"])
+    assert errors["gradient_descent"]["validation_rmse"] == pytest.approx(descent["validation_rmse"])
+    polynomial = regression.polynomial_elastic_net(spark, sf001).first()
+    assert errors["polynomial_elastic_net"]["test_rmse"] == pytest.approx(polynomial["test_rmse"], rel=1e-6)
+    assert errors["ridge"]["train_rmse"] <= errors["mean_baseline"]["train_rmse"] + 1e-9
+
+    held_out = regression.weighted_split_points(spark, sf001).where("split = 'test'")
+    scored = PipelineModel.load(folder).transform(R.with_vector(held_out))
+    assert scored.agg(R.rmse(scored)).first()[0] == pytest.approx(errors[chosen[0]]["test_rmse"])

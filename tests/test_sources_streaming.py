@@ -84,7 +84,23 @@ def test_price_stream_keeps_latest_publication(spark, tmp_path):
         (datetime.date(2020, 1, 13), 2, 11.0),
         (datetime.date(2021, 2, 3), 5, 40.0),
     ]
-    assert [r["row_id"] for r in spark.read.parquet(quarantine).collect()] == [9]
+    assert [r["row_id"] for r in SP.read_price_quarantine(spark, quarantine).collect()] == [9]
+
+
+def test_price_batch_written_again_changes_nothing(spark, tmp_path):
+    from spindle.sources import PRICE_WEEKS_SCHEMA
+    from spindle.streaming import prices as SP
+
+    table, quarantine = str(tmp_path / "current"), str(tmp_path / "quarantine")
+
+    def rec(row_id, week, day):
+        return row_id, "M1", week, 1.0, 1.0, 1.0, 1.0, None, datetime.datetime(2020, 1, day)
+
+    batches = [[rec(1, "6/1/2020", 2), rec(2, "4/1/2021", 2)], [rec(3, "6/1/2020", 5), rec(4, "bad", 5)]]
+    for batch_id in (0, 1, 1):
+        SP.merge_batch(spark.createDataFrame(batches[batch_id], PRICE_WEEKS_SCHEMA), batch_id, table, quarantine)
+    assert sorted(r["row_id"] for r in SP.read_current_prices(spark, table).collect()) == [2, 3]
+    assert [r["row_id"] for r in SP.read_price_quarantine(spark, quarantine).collect()] == [4]
 
 
 def test_watermark_closes_hours_and_drops_late_lines(spark, tmp_path):
@@ -132,3 +148,36 @@ def test_price_csv_files_with_their_own_columns(spark, tmp_path):
     (tmp_path / "b.csv").write_text("Automotive Diesel (€/1000L) (I),Week (d/m/yyyy),Unleaded 95 (€/1000L) (I)\n4.0,13/1/2020,3.0\n")
     rows = scan_price_csv(spark, str(tmp_path)).select("week", "unleaded_95", "automotive_diesel", "market").collect()
     assert sorted(map(tuple, rows)) == [("13/1/2020", 3.0, 4.0, None), ("6/1/2020", 1.0, 2.0, None)]
+
+
+def test_a_late_batch_reads_only_its_own_dates(spark, tmp_path, monkeypatch):
+    from spindle.streaming import tables
+    from spindle.workspace import subfolders
+
+    listed = []
+
+    def counted(session, path):
+        listed.append(path)
+        return subfolders(session, path)
+
+    monkeypatch.setattr(tables, "subfolders", counted)
+    ledger, day = tables.Ledger(str(tmp_path / "ledger")), datetime.date(2026, 3, 1)
+    for batch in range(12):
+        rows = spark.createDataFrame([(batch, day + datetime.timedelta(days=batch // 4))], "line_id long, arrival_date date")
+        ledger.enter(rows, batch)
+    taken = ledger.taken(spark, [day + datetime.timedelta(days=2)], before=11)
+    assert len(listed) == 1
+    assert sorted(r["line_id"] for r in taken.collect()) == [8, 9, 10]
+    assert all("arrival_date=2026-03-03" in f for f in taken.inputFiles())
+
+
+def test_requests_of_an_attempt_that_stopped_or_was_repeated_are_read_once(spark, tmp_path):
+    from spindle.streaming.tables import AppendTable
+
+    table, rows = AppendTable(str(tmp_path / "t")), spark.range(5)
+    table.write(rows, 0)
+    table.write(rows, 0)
+    # rows of a third attempt, which stopped before it was recorded
+    unfinished = rows.selectExpr("id", "1L AS _batch", "7L AS _attempt")
+    unfinished.write.mode("append").parquet(table.rows)
+    assert sorted(r[0] for r in table.read(spark).collect()) == list(range(5))
