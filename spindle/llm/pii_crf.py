@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,8 @@ JOINT = re.compile(r"[\x20()._/+-]{1,3}")
 LEAST_DIGITS, LEAST_NAME = 6, 5
 #: Digits of the longest card, with room for zeros in front.
 MOST_DIGITS = 24
+#: Word sequences are compared by a polynomial hash modulo a prime.
+HASH_PRIME, HASH_BASE = (1 << 61) - 1, 1_000_003 << 30
 #: Mailboxes of an office, not of a person.
 OFFICES = frozenset(
     "abuse accounts admin billing careers contact customerservice editor enquiries feedback hello helpdesk hostmaster "
@@ -125,6 +128,11 @@ def _number(digits: str) -> str:
     return digits.lstrip("0")
 
 
+def _hashes(numbers: Iterable[int]) -> list[int]:
+    """Hashes of the first 0, 1, 2 and more numbers; those of any stretch follow from two of them."""
+    return list(accumulate(numbers, lambda h, number: (h * HASH_BASE + number) % HASH_PRIME, initial=0))
+
+
 def repeats(text: str, found: list[Span]) -> Iterator[tuple[int, int, int]]:
     """Places that repeat a match or a part of it, also inside of matches, each with the match's index.
 
@@ -151,8 +159,14 @@ def repeats(text: str, found: list[Span]) -> Iterator[tuple[int, int, int]]:
                 names[form,] = i
     if not numbers and not names:
         return
+    # names meet the text by the hash of their words, so a long name costs no more than a short one
+    ids = {word: k for k, word in enumerate(sorted({word for words in names for word in words}), 1)}
+    hashed: dict[tuple[int, int], tuple[int, bool]] = {}
     lengths: dict[str, set[int]] = {}
-    for words in names:
+    for words, i in names.items():
+        # "the.72" is a name, "the 72" is not
+        apart = found[i][0] == "ip" or "".join(words).isalpha() and sum(map(len, words)) >= LEAST_NAME
+        hashed[len(words), _hashes(ids[word] for word in words)[-1]] = i, apart
         lengths.setdefault(words[0], set()).add(len(words))
     runs = [(m[0].lower(), *m.span()) for m in RUN.finditer(text)]
 
@@ -161,6 +175,13 @@ def repeats(text: str, found: list[Span]) -> Iterator[tuple[int, int, int]]:
         between = text[runs[k][2] : runs[k + 1][1]] if k + 1 < len(runs) else ""
         return between if JOINT.fullmatch(between) else None
 
+    longest = max(map(len, names), default=0)
+    sums = _hashes(ids.get(word, 0) for word, _, _ in runs) if names else []
+    powers = list(accumulate(range(longest), lambda power, _: power * HASH_BASE % HASH_PRIME, initial=1))
+    joints = [joint(k) for k in range(len(runs))] if longest > 1 else []
+    broken = list(accumulate((j is None for j in joints), initial=0))
+    spaces = list(accumulate((j is not None and " " in j for j in joints), initial=0))
+
     done = 0
     for first, (word, begin, _) in enumerate(runs):
         best = (0, 0)
@@ -177,14 +198,12 @@ def repeats(text: str, found: list[Span]) -> Iterator[tuple[int, int, int]]:
             if best[0] > done and first and DIGITS.fullmatch(runs[first - 1][0]) and joint(first - 1) in ("-", ".", "/"):
                 best = (0, 0)
         for n in lengths.get(word, ()):
-            words = tuple(r[0] for r in runs[first : first + n])
-            if words in names:
-                joints = [joint(k) for k in range(first, first + n - 1)]
-                spaced = any(" " in j for j in joints if j)
-                # "the.72" is a name, "the 72" is not
-                apart = found[names[words]][0] == "ip" or "".join(words).isalpha() and sum(map(len, words)) >= LEAST_NAME
-                if None not in joints and (apart or not spaced):
-                    best = max(best, (runs[first + n - 1][2], names[words]))
+            last = first + n - 1
+            if last >= len(runs):
+                continue
+            name = hashed.get((n, (sums[last + 1] - sums[first] * powers[n]) % HASH_PRIME))
+            if name and (n == 1 or broken[first] == broken[last] and (name[1] or spaces[first] == spaces[last])):
+                best = max(best, (runs[last][2], name[0]))
         end, i = best
         if end > done or end and found[i][1] <= begin < found[i][2]:
             done = max(done, end)

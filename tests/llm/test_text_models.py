@@ -187,3 +187,11 @@ def test_pipeline_stages(spark, data_root):
     after = corpus_pipeline.run(spark, data_dir)
     assert 0 < after.count() < before.count()
     assert after.where("n_tokens = 0").isEmpty()
+
+
+def test_a_very_long_dotted_name_takes_time_in_proportion():
+    # a made-up address whose name has half a million words, and the name again
+    name = "a." * 300_000 + "b"
+    found, more = pii_crf.private_spans(f"{name}@x.org wrote; {name} left", pii_crf.DEFAULT)
+    assert [s[0] for s in found] == ["email"]
+    assert len(name) + 14 in {begin for _, begin, _ in more}
