@@ -23,7 +23,10 @@ def test_penultimate_limits_each_host_before_the_shuffle(spark, sf001):
 
 def test_first_k_reports_ship_bounded_candidates(spark, sf001):
     for df in [weblog.log_preview(spark, sf001), weblog.parse_failure_samples(spark, sf001)]:
-        assert "MapInPandas" in _plan(df)
+        # rows beyond the bound of the first k fall out in the join, before the copies are shuffled
+        plan = _plan(df)
+        assert any("Join" in step and "_bound" in step for step in plan.splitlines())
+        assert "InPandas" not in plan
     assert "TakeOrderedAndProject" in _plan(weblog.distinct_not_found_paths(spark, sf001))
 
 
