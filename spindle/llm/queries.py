@@ -74,8 +74,8 @@ def documents_without_later_copies(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def documents_with_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the words of every document that ten-word passages of the benchmark cover."""
-    return decontaminate.find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    """Count the words of every document that ten-word passages of the benchmark cover, and passages with a word changed."""
+    return decontaminate.find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), slack=1)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

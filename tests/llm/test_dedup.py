@@ -123,7 +123,7 @@ def test_benchmark_passages(spark, docs, texts):
         digest = hashlib.sha256(",".join(sorted(map(str, of))).encode()).hexdigest()
         expected[doc] = (len(w), len(hit), len(of), digest, bool(hit))
     bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
-    assert {r[0]: tuple(r[1:]) for r in decontaminate.find_contamination(docs, bench).collect()} == expected
+    assert {r[0]: tuple(r[1:6]) for r in decontaminate.find_contamination(docs, bench).collect()} == expected
     clean = {r.doc_id for r in decontaminate.drop_contaminated(docs, bench).collect()}
     assert clean == {d for d, e in expected.items() if not e[4]}
 
@@ -135,6 +135,40 @@ def test_proximity_matches(spark):
     assert sorted(map(tuple, found)) == [(1, False), (2, True)]
 
 
+def test_near_phrases(spark, texts):
+    slack, size = 1, 10
+    split = {i: _lower(text).split() for i, text in texts.items() if i < 200}
+    items = {1: "b5 c3 zz4", 2: " ".join(split[150]), 3: " ".join(split[160]) + " absent", 4: "unseen " + " ".join(split[130][:9])}
+    phrases = {tuple(w[i:i + size]) for w in map(str.split, items.values()) for i in range(max(1, len(w) - size + 1))}
+    expected = set()
+    for doc, w in split.items():
+        for phrase in phrases:
+            n = len(phrase)
+            if any(tuple(w[s:s + n]) == phrase for s in range(len(w))):
+                expected.add((doc, phrase, True))
+            elif any(
+                sum(x in w[max(0, s + i - slack):max(0, s + i + slack + 1)] for i, x in enumerate(phrase)) >= n - (n == size)
+                for s in range(-n, len(w) + n)
+            ):
+                expected.add((doc, phrase, False))
+    docs = spark.createDataFrame([(i, texts[i]) for i in split], "row long, text string")
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    listed, _ = decontaminate.benchmark_phrases(bench)
+    found = decontaminate.phrase_places(docs, listed, slack=slack).join(listed, "w").collect()
+    assert {(r.row, tuple(r.phrase), r.exact) for r in found} == expected
+    assert sum(not exact for *_, exact in expected) > 100
+
+
+def test_equal_items_are_matched_once(spark):
+    docs = spark.createDataFrame([(1, "yes yes no"), (2, "no"), (3, "Yes")], "doc_id long, text string")
+    items = spark.range(1000).selectExpr("id as item_id", "'yes' as text")
+    listed, owners = decontaminate.benchmark_phrases(items)
+    assert (listed.count(), owners.count()) == (1, 1000)
+    assert decontaminate.phrase_places(docs.withColumnRenamed("doc_id", "row"), listed).count() == 3
+    found = decontaminate.find_contamination(docs, items).select("doc_id", "n_hit", "n_items").collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 1000), (2, 0, 0), (3, 1, 1000)]
+
+
 def test_repeated_ids_nulls_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a " * 40), (1, "a " * 40), (None, "b " * 10), (2, None)], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
