@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from spindle.llm.storage import numbered, settled
 
 WINDOW_WORDS = 10
+#: Near matches look for the second word in the block of so many words where it should stand.
+BLOCK_WORDS = 64
 #: Digits, lower-case letters and everything beyond ASCII; A-Z are lower-cased before.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -89,14 +91,17 @@ def phrase_places(docs: DataFrame, phrases: DataFrame, window: int = WINDOW_WORD
     # phrases that share both lists at the same distance are intersected once
     gap = F.col("o2") - F.col("o1")
     shapes = lists.select("t1", "t2", gap.alias("gap")).distinct()
-    # two words that are each off by the slack are off by twice as much from each other
-    reach = F.explode(F.sequence(F.col("gap") - 2 * slack, F.col("gap") + 2 * slack)) if slack else F.col("gap")
-    first = postings.join(shapes.select("*", reach.alias("reach")), F.col("term") == F.col("t1")).select(
-        F.col("row").alias("r1"), F.col("pos").alias("p1"), "t1", F.col("t2").alias("u2"), "gap", "reach"
+    # two words that are each off by the slack are off by twice as much from each other; they meet by block of the text
+    off, width = 2 * slack, BLOCK_WORDS if slack else 1
+    place = F.col("pos") + F.col("gap")
+    block = F.explode(F.sequence(F.floor((place - off) / width), F.floor((place + off) / width))) if slack else place
+    first = postings.join(shapes, F.col("term") == F.col("t1")).select(
+        F.col("row").alias("r1"), F.col("pos").alias("p1"), "t1", F.col("t2").alias("u2"), "gap", block.alias("b1")
     )
+    second = postings.select("row", "pos", "term", (F.floor(F.col("pos") / width) if slack else F.col("pos")).alias("b2"))
     meets = first.join(
-        postings.select("row", "pos", "term"),
-        (F.col("r1") == F.col("row")) & (F.col("u2") == F.col("term")) & (F.col("pos") == F.col("p1") + F.col("reach")),
+        second, (F.col("r1") == F.col("row")) & (F.col("u2") == F.col("term")) & (F.col("b1") == F.col("b2"))
+        & (F.abs(F.col("pos") - F.col("p1") - F.col("gap")) <= off),
     ).select("row", "p1", F.col("t1").alias("v1"), F.col("u2").alias("v2"), F.col("gap").alias("g"))
     start = F.col("p1") - F.col("o1")
     found = meets.join(lists, (F.col("v1") == F.col("t1")) & (F.col("v2") == F.col("t2")) & (F.col("g") == gap)).select(
