@@ -9,8 +9,8 @@ an explicit schema.  Empty cells and columns that a file lacks read as null.
 from __future__ import annotations
 
 import csv
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,32 +35,18 @@ PRICE_CSV_HEADERS = {
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-#: Files whose first lines are read at a time.
-_AT_ONCE = 32
-
-
-def _first_line(spark: SparkSession, file: str) -> tuple[str, str | None]:
-    """The plain path of a text file and its first line, read from its start alone."""
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
-    stream = path.getFileSystem(conf).open(path)
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
-    try:
-        return path.toString(), reader.readLine()
-    finally:
-        reader.close()
-
-
 def _files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
-    """Files grouped by the names in their first line; files without a line are left out."""
-    files = sorted(spark.read.option("recursiveFileLookup", "true").text(folder).inputFiles())
-    with ThreadPoolExecutor(_AT_ONCE) as pool:
-        lines = list(pool.map(lambda file: _first_line(spark, file), files))
+    """Files grouped by the names in their first line; files without a line are left out.
+
+    Tasks pick the first lines, so a folder of many small files doesn't keep the driver busy file by file.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value", F.monotonically_increasing_id().alias("seq")
+    )
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "seq").alias("line"))
     groups: dict[tuple[str, ...], list[str]] = {}
-    for file, line in lines:
-        if line is not None:
-            groups.setdefault(tuple(h.strip() for h in next(csv.reader([line.lstrip("\ufeff")]), [])), []).append(file)
+    for file, line in sorted(first.collect()):
+        groups.setdefault(tuple(h.strip() for h in next(csv.reader([line.lstrip("\ufeff")]), [])), []).append(unquote(file))
     return groups
 
 

@@ -5,6 +5,7 @@ import datetime
 import pytest
 
 from spindle.sources import MARKET_FILE_HEADERS, load_market_files
+from spindle.sources import price_csv
 
 DATE, RATE, UNLEADED, DIESEL, HEATING, FUEL_OIL = MARKET_FILE_HEADERS
 
@@ -35,3 +36,21 @@ def test_unknown_header_is_refused_with_its_file(spark, tmp_path):
     _file(tmp_path, "market=b", f"{DATE},Kerosene", "3/2/2014,1")
     with pytest.raises(ValueError, match=r"Kerosene.*market=b/prices\.csv"):
         load_market_files(spark, str(tmp_path))
+
+
+def test_more_files_take_no_more_requests_of_the_driver(spark, tmp_path, monkeypatch):
+    client = type(spark.sparkContext._gateway._gateway_client)
+    send, sent = client.send_command, []
+    monkeypatch.setattr(client, "send_command", lambda self, command, *a, **k: sent.append(not command.startswith("m\n")) or send(self, command, *a, **k))
+    counts = []
+    for n in (2, 2, 40):
+        folder = tmp_path / f"{len(counts)}"
+        for i in range(n):
+            (folder / f"market=ä {i}%").mkdir(parents=True)
+            (folder / f"market=ä {i}%" / "a b.csv").write_text(f"﻿Date,x{i % 2}\r\n1/2/2020,{i}\r\n", encoding="utf-8")
+        sent.clear()
+        found = price_csv._files_by_header(spark, str(folder))
+        counts.append(sum(sent))
+        assert {h: len(files) for h, files in found.items()} == {("Date", "x0"): n // 2, ("Date", "x1"): n // 2}
+        assert sorted(f.partition(":")[2].lstrip("/") for files in found.values() for f in files) == sorted(str(p).lstrip("/") for p in folder.rglob("*.csv"))
+    assert counts[2] <= counts[1]
