@@ -39,6 +39,8 @@ MAP_BITS = 1536
 BLOCK_ROWS = 200
 #: Rows of a bucket in a block; each block meets all rows outside of the bucket's main component.
 BUCKET_ROWS = 2000
+#: Bits in which the rows of pairs are marked; with so many, 30 million rows still leave out more than a third of the others.
+MARKS = 1 << 25
 #: Bytes of text whose shingles a task holds at a time; each byte takes some dozen bytes of arrays.
 TEXT_BYTES = 1 << 19
 
@@ -182,11 +184,27 @@ def with_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return full
 
 
+def texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``texts`` whose ``row`` is an ``r`` of ``rows``, with a few others whose hash falls on the same bit.
+
+    The rows are marked in bitmaps of a bounded size, which go to the texts, so that no text moves to another task.
+    """
+    def bit(row: str) -> Column:
+        return F.pmod(F.xxhash64(row), F.lit(MARKS))
+
+    marks = rows.select(bit("r").alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("marks")
+    )
+    at = F.bitmap_bit_position(bit("row"))
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    marked = F.getbit(byte, (at % 8).cast("int")) == 1
+    return texts.join(F.broadcast(marks), (F.bitmap_bucket_number(bit("row")) == F.col("bucket")) & marked, "left_semi")
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR) -> DataFrame:
     """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
     pairs = settled(pairs, "near")
-    rows = pairs.select(F.col("a").alias("r")).union(pairs.select("b")).distinct()
-    needed = settled(texts.join(rows, F.col("row") == F.col("r"), "left_semi"), "near")
+    needed = settled(texts_of(pairs.select(F.col("a").alias("r")).union(pairs.select("b")), texts), "near")
     full = with_both(pairs, needed).select("a", "b", "text_a", "text_b")
     return settled(full.mapInArrow(_similar(words, percent), "a long, b long"), "near")
 

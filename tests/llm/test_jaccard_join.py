@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from spindle.llm import jaccard_join
+from spindle.llm import jaccard_join, near_dedup
 
 
 def _sets(texts):
@@ -81,3 +81,19 @@ def test_walk_finds_all_similar_sets():
     found = {(int(a), int(b)) for i, j in jaccard_join.walk(nodes, nodes) for a, b in zip(i, j)}
     expected = {(a, b) for a in range(150) for b in range(150) if _similar(set(sets[a].tolist()), set(sets[b].tolist()))}
     assert expected <= found and len(found) < 150 * 150 / 4
+
+
+def test_texts_of_pairs_are_found_where_they_are(spark, monkeypatch):
+    texts = spark.range(-500, 20000).selectExpr("id AS row", "concat('text ', id) AS text")
+    wanted = spark.range(-500, 20000, 7).selectExpr("id AS r")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more rows than Spark sends to every task
+    try:
+        found = near_dedup.texts_of(wanted.union(wanted), texts)
+        rows = [r.row for r in found.collect()]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert set(range(-500, 20000, 7)) <= set(rows) and len(rows) == len(set(rows)) < 3000
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    monkeypatch.setattr(near_dedup, "MARKS", 64)  # full bitmaps leave nothing out
+    assert near_dedup.texts_of(wanted, texts).count() == 20500
