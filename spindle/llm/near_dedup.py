@@ -192,9 +192,11 @@ def texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
     def bit(row: str) -> Column:
         return F.pmod(F.xxhash64(row), F.lit(MARKS))
 
-    marks = rows.select(bit("r").alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("marks")
+    bits = rows.select(bit("r").alias("bit")).distinct().select(
+        F.bitmap_bucket_number("bit").alias("bucket"), F.bitmap_bit_position("bit").alias("place")
     )
+    # one task makes the whole of a bitmap, since a part of it takes as much memory
+    marks = bits.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("place").alias("marks"))
     at = F.bitmap_bit_position(bit("row"))
     byte = F.conv(F.hex(F.substring("marks", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
     marked = F.getbit(byte, (at % 8).cast("int")) == 1
