Tokens: encode a word from its end, working out only the prefixes that matter

Symptom: document_tokens spends nearly all its time in Python, most of it on words that a task has not met lately.
Evidence: over 0.10 GB of documents Python took 1,218 CPU seconds a GB (a quick run); the encoder worked out the last token of every prefix of a word, though its tokens follow from about half of them.
Fix: the last token of a prefix is looked up when a later token could follow it. Remembered words keep their ids alone, without a count.
Effect: at 0.6 GB of input CPU 1165 -> 991 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 95 -> 81 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10766 -> 8365 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 248 -> 186 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 387 -> 345 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -19,6 +19,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ ROWS_TOKENS = 500_000
 #: Characters of text that are normalized at a time, up to the next white space.
 STRETCH = 1 << 20
 NEVER = 1 << 60
+#: Prefix length -> its last token and where that begins, or None where no token fits.
+Prefixes = dict[int, tuple[int, int] | None]
 
 
 def byte_alphabet() -> list[str]:
@@ -99,37 +102,65 @@ class MergeTransducer:
         self._fits[key] = ok
         return ok
 
+    def _ending_at(self, end: int, window: list[int], gone: int) -> list[tuple[int, int]]:
+        """Tokens that the symbols up to ``end`` end with, and where each begins; the longest last."""
+        node, found, begin = self.ending, [], end
+        for symbol in window[end - gone - 1 :: -1]:
+            node = node.get(symbol)
+            if node is None:
+                break
+            begin -= 1
+            if None in node:
+                found.append((node[None], begin))
+        return found
+
+    def _find(self, end: int, window: list[int], gone: int, last: Prefixes) -> None:
+        """Note in ``last`` the last token of the prefix up to ``end``.
+
+        Of the shorter prefixes it works out only those that a possible token would follow.
+        """
+        waiting = [(end, self._ending_at(end, window, gone))]
+        while waiting:
+            at, tokens = waiting[-1]
+            found = None
+            while tokens and not found:
+                token, begin = tokens[-1]
+                if begin and begin not in last:
+                    waiting.append((begin, self._ending_at(begin, window, gone)))
+                    break
+                tokens.pop()
+                if not begin or (last[begin] and self.fits(last[begin][0], token)):
+                    found = token, begin
+            else:
+                last[at] = found
+                waiting.pop()
+
     def stream(self, symbols: Iterable[int]) -> Iterator[int]:
         """Yield the tokens of a piece as soon as no further symbol can change them."""
-        window: list[int] = []  # the last symbols, as many as the lookahead
-        last: dict[int, tuple[int, int]] = {}  # prefix length -> its last token, and where that begins
+        symbols = iter(symbols)
+        window: list[int] = []  # the symbols of the undecided tokens
+        last: Prefixes = {}
         done = n = 0
-        for symbol in symbols:
-            n += 1
-            window.append(symbol)
-            if len(window) > self.lookahead:
-                del window[0]
-            node, found = self.ending, []
-            for back in range(1, len(window) + 1):
-                node = node.get(window[-back])
-                if node is None:
-                    break
-                if None in node:
-                    found.append((node[None], n - back))
-            for token, begin in reversed(found):
-                if begin == 0 or (begin in last and self.fits(last[begin][0], token)):
-                    last[n] = token, begin
-                    break
-            if n - done >= 4 * self.lookahead and n % self.lookahead == 0:
+        while more := list(islice(symbols, self.lookahead)):
+            window += more
+            n += len(more)
+            if n - done >= 4 * self.lookahead and len(more) == self.lookahead:
+                for end in range(n - self.lookahead + 1, n + 1):
+                    if end not in last:
+                        self._find(end, window, done, last)
                 stable = self._agreed(last, n, done)
                 yield from self._path(last, stable, done)
+                del window[: stable - done]
                 done = stable
                 last = {k: v for k, v in last.items() if k >= done}
-        yield from self._path(last, n, done)
+        if n > done:
+            if n not in last:
+                self._find(n, window, done, last)
+            yield from self._path(last, n, done)
 
-    def _agreed(self, last: dict[int, tuple[int, int]], n: int, done: int) -> int:
+    def _agreed(self, last: Prefixes, n: int, done: int) -> int:
         """The furthest token end that the encodings of all prefixes within the lookahead share."""
-        ends = {k for k in range(n - self.lookahead + 1, n + 1) if k in last}
+        ends = {k for k in range(n - self.lookahead + 1, n + 1) if last[k]}
         while len(ends) > 1:
             furthest = max(ends)
             ends.remove(furthest)
@@ -137,7 +168,7 @@ class MergeTransducer:
         return ends.pop()
 
     @staticmethod
-    def _path(last: dict[int, tuple[int, int]], end: int, done: int) -> list[int]:
+    def _path(last: Prefixes, end: int, done: int) -> list[int]:
         path = []
         while end > done:
             token, end = last[end]
@@ -161,18 +192,19 @@ class WordTokenizer:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names = self.transducer.names | {i: text for text, i in self.special.items()}
         self._split = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
-        self._pieces: dict[str, tuple[int, str]] = {}
+        self._pieces: dict[str, str] = {}
+        #: The symbol of each byte inside a word, and at its end.
+        self._inside, self._final = (
+            {b: self.vocabulary[c + end] for b, c in enumerate(self.alphabet) if c + end in self.vocabulary} for end in ("", self.end)
+        )
 
     def _symbols(self, piece: str) -> Iterator[int]:
         data = piece.encode()
-        for byte in data[:-1]:
-            yield self.vocabulary[self.alphabet[byte]]
-        yield self.vocabulary[self.alphabet[data[-1]] + self.end]
-
-    def _encoded(self, piece: str) -> tuple[int, str]:
-        """Number of tokens, and their decimal ids joined by spaces."""
-        ids = list(self.transducer.stream(self._symbols(piece)))
-        found = len(ids), " ".join(map(str, ids))
+        return chain(map(self._inside.__getitem__, data[:-1]), (self._final[data[-1]],))
+
+    def _encoded(self, piece: str) -> str:
+        """The decimal ids of a piece, joined by spaces."""
+        found = " ".join(map(str, self.transducer.stream(self._symbols(piece))))
         if len(piece) <= 64:
             if len(self._pieces) >= REMEMBERED_PIECES:
                 self._pieces.clear()
@@ -191,8 +223,8 @@ class WordTokenizer:
             begin = cut.start()
         yield text[begin:] if begin else text
 
-    def stream(self, text: str) -> Iterator[list[tuple[int, str]]]:
-        """Encoded pieces of a text, a stretch at a time."""
+    def stream(self, text: str) -> Iterator[list[str]]:
+        """Encoded pieces of a text, a stretch at a time: the ids of each, joined by spaces."""
         begin = 0
         while True:
             mark = self._split.search(text, begin)
@@ -203,12 +235,12 @@ class WordTokenizer:
                 yield [known.get(p) or self._encoded(p) for p in self.PIECES.findall(plain)]
             if not mark:
                 return
-            yield [(1, str(self.special[mark[0]]))]
+            yield [str(self.special[mark[0]])]
             begin = mark.end()
 
     def encode(self, text: str | None) -> list[int]:
         """Token ids of a text; none for a null or empty one."""
-        return [int(i) for pieces in self.stream(text or "") for _, ids in pieces for i in ids.split()]
+        return [int(i) for pieces in self.stream(text or "") for ids in pieces for i in ids.split()]
 
     def decode(self, ids: Iterable[int]) -> str:
         """Names of the tokens joined by spaces, as this kind of file without a decoder defines it."""
@@ -275,10 +307,11 @@ def encode_documents(docs: DataFrame, path: str, with_ids: bool = False) -> Data
             for pieces in tokenizer.stream(text):
                 if not pieces:
                     continue
-                ids = " ".join([i for _, i in pieces])
+                ids = " ".join(pieces)
                 ids_hash.update((b" " if n else b"") + ids.encode())
-                text_hash.update(decoder.feed(ids.split(" ")).encode())
-                n += sum([count for count, _ in pieces])
+                printed = ids.split(" ")
+                text_hash.update(decoder.feed(printed).encode())
+                n += len(printed)
                 if with_ids:
                     kept.append(np.fromstring(ids, np.int32, sep=" "))
             return n, ids_hash.hexdigest(), text_hash.hexdigest()

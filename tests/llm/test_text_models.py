@@ -179,6 +179,22 @@ def test_tokens_equal_the_library(spark):
     assert rows[2].ids_sha256 == hashlib.sha256(" ".join(map(str, rows[2].ids)).encode()).hexdigest()
 
 
+def test_a_piece_is_encoded_from_its_end():
+    vocabulary = {"a": 0, "b": 1, "ab": 2, "abab": 3}
+    merges = [("a", "b"), ("ab", "ab")]
+    asked = []
+
+    class Counting(bpe.MergeTransducer):
+        def fits(self, a, b):
+            asked.append((a, b))
+            return super().fits(a, b)
+
+    # one token covers the whole piece, so no shorter prefix matters
+    assert list(Counting(vocabulary, merges).stream([0, 1, 0, 1])) == [3] and not asked
+    assert list(Counting(vocabulary, merges).stream([0, 1, 0, 1, 0])) == [3, 0] and len(asked) == 1
+    assert list(Counting(vocabulary, merges).stream([])) == []
+
+
 def test_pipeline_stages(spark, data_root):
     import corpus_pipeline
 
